@@ -194,3 +194,20 @@ def first_file_lines(cur: DataFrame, files: DataFrame, n: int | None = None) ->
             .join(offsets, ["file_id", "chunk"])
             .where(F.col("n_lines_before") + F.col("_rn") <= n)
             .drop("_rn", "n_lines_before"))
+
+
+def with_rank(df: DataFrame, key: str, out: str = "rank", block: int = 1 << 20) -> DataFrame:
+    """Add ``out``: the 0-based position of each row in ascending ``key`` order.
+
+    Rows are numbered within blocks of the key range and offset by the sizes
+    of earlier blocks, so only the table of block sizes is ranked in one task.
+    Keys must be distinct.
+    """
+    x = df.withColumn("_blk", F.expr(f"{key} div {int(block)}"))
+    sizes = x.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_blk", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_blk").rowsBetween(_UNB, -1)), F.lit(0)).alias("_off"))
+    rn = F.row_number().over(Window.partitionBy("_blk").orderBy(key))
+    return (x.withColumn("_rn", rn).join(offsets, "_blk")
+            .withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("long"))
+            .drop("_blk", "_rn", "_off"))

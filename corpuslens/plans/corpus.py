@@ -71,20 +71,6 @@ def head_lines(spark, data_dir, n: int = 100_000):
     return SG.head_lines(lines(spark, data_dir), n).select("file_id", "line_no", "line")
 
 
-def union_corpora(spark, data_dir):
-    """input_no, file_id, line_no, line: two line inputs appended, input 0 first.
-
-    The two inputs are the listed files below and above the median file id.
-    """
-    cur = lines(spark, data_dir)
-    files = read_table(spark, data_dir, "corpus_files").select("file_id").distinct()
-    cut = files.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY file_id)")).scalar()
-    first = cur.where(F.col("file_id") <= cut)
-    second = cur.where(F.col("file_id") > cut)
-    from corpuslens.sources.text_files import union_inputs
-    return union_inputs([first.select(*LINE_KEYS, "line"), second.select(*LINE_KEYS, "line")])
-
-
 def _line_text(spark, data_dir, expr):
     cur = lines(spark, data_dir, null_as_empty=False)
     return cur.select(*LINE_KEYS, expr(F.col("line")).alias("text"))
@@ -269,3 +255,40 @@ def fragment_length_summary(spark, data_dir):
 
 def fragment_length_median(spark, data_dir):
     return FR.fragment_length_median(FR.fragment_word_counts(_fragments(spark, data_dir)))
+
+
+# Estimates -------------------------------------------------------------------
+
+# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
+UNIQUE_WORDS_RSD = 0.01
+# Accuracy of the quantile sketch: rank error at most 1 / accuracy.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_unique_words(spark, data_dir):
+    """num_unique_words_est: distinct words of the cleaned corpus from a sketch."""
+    words = ST.explode_words(ST.explode_sentences(cleaned_books(spark, data_dir)))
+    return words.agg(F.approx_count_distinct("word", UNIQUE_WORDS_RSD).cast("long")
+                     .alias("num_unique_words_est"))
+
+
+def approx_median_words_per_sentence(spark, data_dir):
+    """median_est: a sketch median of words per sentence."""
+    lens = ST.words_per_sentence(ST.explode_sentences(cleaned_books(spark, data_dir)))
+    return lens.agg(F.percentile_approx("num_words", 0.5, QUANTILE_ACCURACY).cast("double")
+                    .alias("median_est"))
+
+
+DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
+
+
+def approx_book_length_quantiles(spark, data_dir):
+    """q, value_est: sketch deciles of cleaned book lengths; no rows without books."""
+    lens = cleaned_lengths(spark, data_dir)
+    est = lens.agg(F.percentile_approx("num_words", DECILES, QUANTILE_ACCURACY).alias("_v"),
+                   F.count(F.lit(1)).alias("_n"))
+    qs = F.array(*[F.lit(q) for q in DECILES])
+    return (est.where(F.col("_n") > 0)
+            .select(F.explode(F.arrays_zip(qs.alias("q"), F.col("_v").alias("v"))).alias("_z"))
+            .select(F.col("_z.q").cast("double").alias("q"),
+                    F.col("_z.v").cast("double").alias("value_est")))
