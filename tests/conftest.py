@@ -55,6 +55,11 @@ def duck(data_dir: str):
 
 
 def _norm(v, digits=6):
+    import datetime as dt
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
