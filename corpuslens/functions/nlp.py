@@ -26,20 +26,32 @@ _DOT_MASK = "\ue000"
 _NOT_WORD_BEFORE = r"(?<![\p{L}\p{N}_])"
 
 
-def _abbreviation_rule(abbr: str) -> tuple[str, str]:
-    """Regex and replacement that mask every dot of one abbreviation, keeping case."""
-    parts = abbr.rstrip(".").split(".")
-    pattern = "(?i)" + _NOT_WORD_BEFORE + r"\.".join(f"({p})" for p in parts) + r"\."
-    repl = _DOT_MASK.join(f"${i + 1}" for i in range(len(parts))) + _DOT_MASK
-    return pattern, repl
+def _protected_dot_pattern() -> str:
+    """A regex matching exactly the dots that must not end a sentence.
+
+    Every alternative starts at the dot itself, so the engine rejects all
+    other characters at once; look-behind and look-ahead then test the
+    abbreviation around the dot.
+    """
+    alts = []
+    for abbr in ABBREVIATIONS:
+        parts = abbr.rstrip(".").split(".")
+        for i in range(len(parts)):
+            before = r"\.".join(parts[: i + 1]) + r"\."
+            after = "".join(rf"{p}\." for p in parts[i + 1:])
+            alts.append(rf"(?<={_NOT_WORD_BEFORE}{before})" + (f"(?={after})" if after else ""))
+    alts.append(r"(?<=\p{Nd}\.)(?=\p{Nd})")
+    return r"(?i)\.(?:" + "|".join(alts) + ")"
+
+
+# Dots that must not end a sentence: those of a listed abbreviation standing
+# as a whole word (any case), and a dot between two digits.
+PROTECTED_DOT = _protected_dot_pattern()
 
 
 def mask_protected_dots(c: Column) -> Column:
     """Replace dots that must not end a sentence by a private-use mask character."""
-    for abbr in sorted(ABBREVIATIONS, key=len, reverse=True):
-        pattern, repl = _abbreviation_rule(abbr)
-        c = F.regexp_replace(c, pattern, repl)
-    return F.regexp_replace(c, r"(?<=\p{Nd})\.(?=\p{Nd})", _DOT_MASK)
+    return F.regexp_replace(c, PROTECTED_DOT, _DOT_MASK)
 
 
 def sentence_array(text: Column) -> Column:

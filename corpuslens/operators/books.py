@@ -71,25 +71,27 @@ def length_histogram(lengths: DataFrame, bins: int | None = None,
 
     Output: bin, lo, hi, n_books, empty bins included.  Bin b covers
     [lo, hi) and the longest value falls in the last bin; with a single
-    distinct value there is one bin with lo = hi.  The bounds come from one
-    scalar subquery, so the values are scanned for bounds and counted without
-    any join between them and a one-row table.
+    distinct value there is one bin with lo = hi.  Values are first counted
+    per distinct value; bounds, bin numbers and bin counts all come from that
+    small table, so the books behind it are aggregated once.
     """
     v = F.col(value)
-    stats = lengths.agg(F.min(v).alias("v_min"), F.max(v).alias("v_max"), F.count(v).alias("v_n"))
-    s = stats.select(F.struct("v_min", "v_max", "v_n")).scalar()
-    m, big_m, n = s["v_min"], s["v_max"], s["v_n"]
+    freq = lengths.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    whole = Window.partitionBy()
+    fs = freq.select("v", "c", F.min("v").over(whole).alias("m"),
+                     F.max("v").over(whole).alias("big_m"), F.sum("c").over(whole).alias("n"))
+    m, big_m, n = F.col("m"), F.col("big_m"), F.col("n")
     k = sturges_bins(n) if bins is None else F.lit(int(bins))
-    k = F.when(big_m == m, F.lit(1)).otherwise(k)
-    num = ((v - m) * k).cast("long")
+    fs = fs.withColumn("k", F.when(big_m == m, F.lit(1)).otherwise(k))
+    k = F.col("k")
+    num = ((F.col("v") - m) * k).cast("long")
     den = (big_m - m).cast("long")
-    bin_expr = F.when(big_m == m, F.lit(0)).otherwise(
-        F.least(k - 1, ((num - F.pmod(num, den)) / den).cast("long"))).cast("int")
-    counts = (lengths.where(v.isNotNull())
-              .groupBy(bin_expr.alias("bin")).agg(F.count(F.lit(1)).alias("n_books")))
+    fs = fs.withColumn("bin", F.when(big_m == m, F.lit(0)).otherwise(
+        F.least(k - 1, ((num - F.pmod(num, den)) / den).cast("long"))).cast("int"))
+    counts = fs.groupBy("bin").agg(F.sum("c").alias("n_books"))
+    shape = fs.select("m", "big_m", "k").distinct()
     width = (big_m - m).cast("double") / k
-    all_bins = (stats.where(F.col("v_n") > 0)
-                .select(F.explode(F.sequence(F.lit(0), k - 1)).alias("bin")))
+    all_bins = shape.select("m", "big_m", "k", F.explode(F.sequence(F.lit(0), k - 1)).alias("bin"))
     return (all_bins.join(counts, "bin", "left")
             .select("bin",
                     (m + F.col("bin") * width).cast("double").alias("lo"),

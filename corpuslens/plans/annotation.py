@@ -80,7 +80,8 @@ def lemmatize(spark, data_dir):
 
 def stem(spark, data_dir):
     """file_id, line_no, token_no, token, stem."""
-    return A.stem(A.tokenize(_lines(spark, data_dir))).select(*KEYS, "token_no", "token", "stem")
+    return (A.stem(_tokens(spark, data_dir), memo_keys=["file_id", "chunk"])
+            .select(*KEYS, "token_no", "token", "stem"))
 
 
 def fit_pos_tagger(spark, data_dir):
