@@ -25,14 +25,15 @@ def expand_paths(paths) -> list[str]:
     return out
 
 
-def read_lines(spark: SparkSession, paths) -> DataFrame:
+def read_lines(spark: SparkSession, paths, line_sep: str | None = None) -> DataFrame:
     """Read text files, one row per line, numbered in file order.
 
     Output: file_id (index of the file in the expanded path list), line_no,
     line.  Spark splits large files across tasks; each split is identified by
     its byte offset, rows keep their order inside a split, and per-split line
     counts summed over earlier splits give every line its number.  No file is
-    ever read by a single task as a whole.
+    ever read by a single task as a whole.  ``line_sep`` fixes the line
+    separator; by default "\\n", "\\r\\n" and "\\r" all end a line.
     """
     from corpuslens.operators.segment import offsets_within_file
 
@@ -41,7 +42,8 @@ def read_lines(spark: SparkSession, paths) -> DataFrame:
         return spark.createDataFrame([], "file_id bigint, line_no bigint, line string")
     index = spark.createDataFrame(
         [(i, os.path.abspath(p)) for i, p in enumerate(files)], "file_id bigint, _path string")
-    raw = (spark.read.text(files)
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    raw = (reader.text(files)
            .select(F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
                    .alias("_path"),
                    F.col("_metadata.file_block_start").alias("chunk"),
