@@ -34,6 +34,16 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def oracle_dir(request) -> str:
+    """The folders the reference-SQL comparisons run on: sf0.01 and the small
+    copy with nulls, repeated rows and repeated keys, when it is present."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} is not present")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")

@@ -32,5 +32,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), duck(sf001), sql)
+def test_job_matches_reference_sql(spark, oracle_dir, job, sql):
+    assert_same_rows(job(spark, oracle_dir), duck(oracle_dir), sql)
