@@ -68,19 +68,22 @@ def tokenize(spark, data_dir):
 
 def correct_spelling(spark, data_dir):
     """file_id, line_no, token_no, token, corrected."""
-    return (A.correct_spelling(A.tokenize(_lines(spark, data_dir)), _known(spark, data_dir))
+    known = _known(spark, data_dir)
+    return (A.per_word(A.tokenize(_lines(spark, data_dir)),
+                       lambda w: A.correct_spelling(w, known))
             .select(*KEYS, "token_no", "token", "corrected"))
 
 
 def lemmatize(spark, data_dir):
     """file_id, line_no, token_no, token, lemma."""
-    return (A.lemmatize(A.tokenize(_lines(spark, data_dir)), _lemmas(spark, data_dir))
+    lemmas = _lemmas(spark, data_dir)
+    return (A.per_word(A.tokenize(_lines(spark, data_dir)), lambda w: A.lemmatize(w, lemmas))
             .select(*KEYS, "token_no", "token", "lemma"))
 
 
 def stem(spark, data_dir):
     """file_id, line_no, token_no, token, stem."""
-    return (A.stem(_tokens(spark, data_dir), memo_keys=["file_id", "chunk"])
+    return (A.per_word(A.tokenize(_lines(spark, data_dir)), A.stem)
             .select(*KEYS, "token_no", "token", "stem"))
 
 
@@ -91,7 +94,8 @@ def fit_pos_tagger(spark, data_dir):
 
 def tag_pos(spark, data_dir):
     """file_id, line_no, token_no, token, tag."""
-    return (A.tag_pos(A.tokenize(_lines(spark, data_dir)), _tagger(spark, data_dir))
+    tagger = _tagger(spark, data_dir)
+    return (A.per_word(A.tokenize(_lines(spark, data_dir)), lambda w: A.tag_pos(w, tagger))
             .select(*KEYS, "token_no", "token", "tag"))
 
 
