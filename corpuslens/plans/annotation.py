@@ -70,7 +70,7 @@ def correct_spelling(spark, data_dir):
     """file_id, line_no, token_no, token, corrected."""
     known = _known(spark, data_dir)
     return (A.per_word(A.tokenize(_lines(spark, data_dir)),
-                       lambda w: A.correct_spelling(w, known))
+                       lambda w: A.correct_words(w, known))
             .select(*KEYS, "token_no", "token", "corrected"))
 
 

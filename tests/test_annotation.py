@@ -191,3 +191,35 @@ def test_misra_gries_bound(spark):
     bound = len(words) / 51
     assert set(got) >= {"a", "b"}
     assert abs(got["a"] - 500) <= bound and abs(got["b"] - 300) <= bound
+
+
+def test_annotate_matches_per_token_layers(spark):
+    # Made-up texts: marks outside any sentence, blank text, a word in two cases.
+    texts = spark.createDataFrame(
+        [(1, "... Zint zint ran. Ranning home!", "a"), (2, "   ", "b"), (3, "?! ok", "c"),
+         (4, "zinx zint", None)],
+        "id long, text string, extra string")
+    known = spark.createDataFrame([("zint", 3), ("ran", 5), ("running", 2)], "word string, n long")
+    lemmas = A.lemma_table(spark.createDataFrame([("ran", "run")], "form string, lemma string"))
+    tagger = A.fit_pos_tagger(spark.createDataFrame(
+        [(1, 0, "ran", "VBD"), (1, 1, "home", "NN")],
+        "sentence_id long, token_no int, word string, tag string"))
+    out = {r.id: r for r in P.finish(P.annotate(texts, ["id"], known, lemmas, tagger)).collect()}
+    assert {i: out[i].extra for i in out} == {1: "a", 2: "b", 3: "c", 4: None}
+    assert out[2].finished_token == [] and out[2].finished_sentence == []
+
+    sents = A.detect_sentences(texts, keys=["id"], text_col="text")
+    toks = A.tokenize(sents, keys=["id", "sentence_no"], text_col="sentence")
+    toks = A.correct_spelling(toks, known)
+    toks = A.lemmatize(toks, lemmas, source="corrected")
+    toks = A.stem(toks, source="corrected")
+    toks = A.tag_pos(toks, tagger)
+    expected = {}
+    for r in sorted(toks.collect(), key=lambda r: (r.id, r.sentence_no, r.token_no)):
+        expected.setdefault(r.id, []).append((r.token, r.corrected, r.lemma, r.stem, r.tag))
+    for i in (1, 3, 4):
+        got = list(zip(out[i].finished_token, out[i].finished_spell, out[i].finished_lemmas,
+                       out[i].finished_stems, out[i].finished_pos))
+        assert got == expected[i]
+    assert out[1].finished_token[:3] == ["Zint", "zint", "ran"]
+    assert out[1].finished_spell[4] == "running"
