@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslens.sources import fs
+
 
-def expand_paths(paths) -> list[str]:
-    """Expand directories and globs to a sorted list of files, keeping caller order."""
+def expand_paths(paths, spark: SparkSession | None = None) -> list[str]:
+    """Expand directories and globs to a sorted list of files, keeping caller
+    order.  Any path the session's Hadoop file systems can list is accepted."""
     if isinstance(paths, str):
         paths = [paths]
     out: list[str] = []
     for p in paths:
-        if os.path.isdir(p):
-            out += sorted(os.path.join(p, f) for f in os.listdir(p)
-                          if not f.startswith((".", "_")))
-        elif any(ch in p for ch in "*?["):
-            out += sorted(glob.glob(p))
+        if any(ch in p for ch in "*?["):
+            out += fs.glob(p, spark)
+        elif fs.is_dir(p, spark):
+            out += sorted(full for name, full, is_dir, _ in fs.list_dir(p, spark)
+                          if not is_dir and not name.startswith((".", "_")))
         else:
             out.append(p)
     return out
@@ -37,15 +37,17 @@ def read_lines(spark: SparkSession, paths, line_sep: str | None = None) -> DataF
     """
     from corpuslens.operators.segment import offsets_within_file
 
-    files = expand_paths(paths)
+    files = expand_paths(paths, spark)
     if not files:
         return spark.createDataFrame([], "file_id bigint, line_no bigint, line string")
+    # Local URIs come as file:/x or file:///x; both sides drop that prefix.
+    local = r"^file:(//)?"
     index = spark.createDataFrame(
-        [(i, os.path.abspath(p)) for i, p in enumerate(files)], "file_id bigint, _path string")
+        [(i, fs.qualify(p, spark)) for i, p in enumerate(files)], "file_id bigint, _path string"
+    ).withColumn("_path", F.regexp_replace("_path", local, ""))
     reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
     raw = (reader.text(files)
-           .select(F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
-                   .alias("_path"),
+           .select(F.regexp_replace(F.col("_metadata.file_path"), local, "").alias("_path"),
                    F.col("_metadata.file_block_start").alias("chunk"),
                    F.monotonically_increasing_id().alias("_mid"),
                    F.col("value").alias("line")))
@@ -66,9 +68,3 @@ def union_inputs(inputs: list[DataFrame]) -> DataFrame:
         tagged = df.select(F.lit(i).cast("int").alias("input_no"), *df.columns)
         out = tagged if out is None else out.unionByName(tagged)
     return out
-
-
-def write_lines(lines: DataFrame, path: str, order=("file_id", "line_no")) -> None:
-    """Write lines as a text file in the given order (one part, for small inputs)."""
-    (lines.orderBy(*order).select("line").coalesce(1)
-     .write.mode("overwrite").text(path))

@@ -9,12 +9,13 @@ version current.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpuslens.sources import fs
+
 _VERSION = re.compile(r"^v(\d{12})-([0-9a-f]+)$")
 
 
@@ -24,15 +25,12 @@ class VersionedTable:
     def __init__(self, root: str):
         self.root = root
 
-    def _versions(self) -> list[tuple[int, float, str]]:
-        if not os.path.isdir(self.root):
-            return []
+    def _versions(self) -> list[tuple[int, int, str]]:
         found = []
-        for name in os.listdir(self.root):
+        for name, path, is_dir, mtime in fs.list_dir(self.root):
             m = _VERSION.match(name)
-            path = os.path.join(self.root, name)
-            if m and os.path.exists(os.path.join(path, "_SUCCESS")):
-                found.append((int(m.group(1)), os.path.getmtime(path), path))
+            if m and is_dir and fs.exists(f"{path}/_SUCCESS"):
+                found.append((int(m.group(1)), mtime, path))
         return sorted(found)
 
     def latest_number(self) -> int | None:
@@ -55,6 +53,6 @@ class VersionedTable:
         if number is None:
             last = self.latest_number()
             number = 0 if last is None else last + 1
-        path = os.path.join(self.root, f"v{number:012d}-{uuid.uuid4().hex[:8]}")
+        path = f"{self.root.rstrip('/')}/v{number:012d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
