@@ -73,13 +73,17 @@ def length_histogram(lengths: DataFrame, bins: int | None = None,
     [lo, hi) and the longest value falls in the last bin; with a single
     distinct value there is one bin with lo = hi.  Values are first counted
     per distinct value; bounds, bin numbers and bin counts all come from that
-    small table, so the books behind it are aggregated once.
+    small table, so the books behind it are aggregated once.  The bounds are
+    a one-row aggregate (partially aggregated in every task), broadcast to
+    the distinct values, which stay spread over their tasks.
     """
     v = F.col(value)
     freq = lengths.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    whole = Window.partitionBy()
-    fs = freq.select("v", "c", F.min("v").over(whole).alias("m"),
-                     F.max("v").over(whole).alias("big_m"), F.sum("c").over(whole).alias("n"))
+    bounds = freq.agg(F.min("v").alias("m"), F.max("v").alias("big_m"), F.sum("c").alias("n"))
+    one = F.lit(0).alias("_one")
+    fs = (freq.select("*", one)
+          .join(F.broadcast(bounds.where(F.col("n").isNotNull()).select("*", one)), "_one")
+          .drop("_one"))
     m, big_m, n = F.col("m"), F.col("big_m"), F.col("n")
     k = sturges_bins(n) if bins is None else F.lit(int(bins))
     fs = fs.withColumn("k", F.when(big_m == m, F.lit(1)).otherwise(k))
