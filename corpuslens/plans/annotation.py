@@ -105,9 +105,13 @@ def pos_tag_distribution(spark, data_dir):
              .agg(F.count(F.lit(1)).alias("c")))
     tagged = A.tag_words(forms, _tagger(spark, data_dir), "t")
     per_tag = tagged.groupBy("tag").agg(F.sum("c").alias("n_tokens"))
-    total = per_tag.select(F.sum("n_tokens")).scalar()
-    return per_tag.select("tag", F.col("n_tokens").cast("long").alias("n_tokens"),
-                          (F.col("n_tokens") / total).cast("double").alias("share"))
+    # The total is a one-row aggregate of the same grouping in the same plan,
+    # so Spark computes the per-tag counts once and reuses their exchange.
+    one = F.lit(0).alias("_one")
+    total = per_tag.agg(F.sum("n_tokens").alias("_total")).select("*", one)
+    return (per_tag.select("*", one).join(F.broadcast(total), "_one")
+            .select("tag", F.col("n_tokens").cast("long").alias("n_tokens"),
+                    (F.col("n_tokens") / F.col("_total")).cast("double").alias("share")))
 
 
 def _line_texts(spark, data_dir):
