@@ -149,10 +149,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]),
                 ], ["part", "doc_id", "start", "n_tokens", "ids"])
 
-    # One row for each file: the ids in all files before it.
+    # The ids in all files before each file.  A row per file is as much as Spark's own
+    # listing of them, so it is sent to all tasks and the ids stay where they are.
     parts = (blocks.select("part", F.aggregate("doc_lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
              .groupBy("part").agg(F.sum("n").alias("n"))
              .selectExpr("part", "sum(n) OVER (ORDER BY part) - n AS before"))
     return (blocks.mapInArrow(decode, "part int, doc_id bigint, start bigint, n_tokens bigint, ids binary")
-            .join(parts, "part")
+            .join(F.broadcast(parts), "part")
             .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))
