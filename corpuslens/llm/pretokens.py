@@ -149,6 +149,8 @@ class LibraryEncoder:
     """Token ids of pre-tokens from the tokenizers library, kept across batches."""
 
     def __init__(self, vocabulary: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
