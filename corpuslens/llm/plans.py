@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.llm import bpe_codec, repetition, token_counts, token_files
+from corpuslens.llm import bpe_codec, near_duplicates, repetition, token_counts, token_files
 from corpuslens.llm.pretokens import read_vocabulary
 from corpuslens.session import new_run_dir
 
@@ -66,3 +66,8 @@ def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
         (~failed & (F.col("longest_repeat") <= LONGEST_REPEAT)).alias("kept"), "longest_repeat")
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document, and which one of it is kept."""
+    return near_duplicates.near_duplicates(documents(spark, data_dir), similarity=0.85)
