@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.llm import bpe_codec, near_duplicates, repetition, token_counts, token_files
+from corpuslens.llm import (bpe_codec, contamination, language_id, line_duplicates, near_duplicates,
+                            repetition, token_counts, token_files)
 from corpuslens.llm.pretokens import read_vocabulary
 from corpuslens.session import new_run_dir
 
@@ -71,3 +72,23 @@ def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of every document, and which one of it is kept."""
     return near_duplicates.near_duplicates(documents(spark, data_dir), similarity=0.85)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = language_id.fit_language_filter(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language_id.language("text", model, docs).alias("l"))
+            .select("doc_id", "held_out", "l.*"))
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that stand earlier in the corpus."""
+    return line_duplicates.drop_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def document_benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds an item of the benchmark, with the item."""
+    benchmark = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
+    return contamination.benchmark_copies(documents(spark, data_dir), benchmark)
