@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.llm.text_arrays import mixed, slices
+from corpuslens.session import shared_dir
 
 GRAM_BYTES = 4
 # An n-gram belongs to a language if it makes up this share of the language's n-grams.
@@ -54,14 +55,14 @@ def _slots(code: np.ndarray) -> list[np.ndarray]:
 class LanguageFilter:
     """Which languages have an n-gram: masks of one 64-bit word for 64 languages each."""
 
-    def __init__(self, languages: list[str], owner: np.ndarray, code: np.ndarray):
-        self.languages = languages
-        n_words = max(1, -(-len(languages) // 64))
+    def __init__(self, languages: list[str | None], owner: np.ndarray, code: np.ndarray):
+        self.languages = languages or [None]
+        n_words = -(-len(self.languages) // 64)
         self.masks = np.zeros((n_words, 1 << SLOT_BITS), np.uint64)
         for slots in _slots(code):
             np.bitwise_or.at(self.masks, (owner // 64, slots), np.uint64(1) << (owner % 64).astype(np.uint64))
         filled = np.array([(self.masks[i // 64] >> np.uint64(i % 64) & np.uint64(1)).mean()
-                           for i in range(len(languages))])
+                           for i in range(len(self.languages))])
         self.by_chance = filled ** PROBES
 
     def shares(self, texts: pa.StringArray) -> np.ndarray:
@@ -98,19 +99,18 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_language_filter(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageFilter:
     """Learn which n-grams each language has from all labelled texts.
 
-    Rows without a text or label teach nothing.  Without any labelled text there is no
-    language to predict, which is an error.
+    Rows without a text or label teach nothing.  Without any labelled text the filter
+    knows no language.
     """
     labelled = (docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
                 .where("text IS NOT NULL AND lang IS NOT NULL"))
     counts = (labelled.mapInArrow(_count_grams, "lang string, code bigint, n bigint")
               .groupBy("lang", "code").agg(F.sum("n").alias("n")))
+    shared_dir(docs.sparkSession)
     counts = counts.checkpoint()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     own = (counts.join(F.broadcast(totals), "lang")  # a row for each language
            .where(F.col("n") >= LEAST_SHARE * F.col("total")).select("lang", "code").toPandas())
-    if not len(own):
-        raise ValueError("no labelled text to learn languages from")
     languages = sorted(own["lang"].unique())
     owner = own["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64)
     return LanguageFilter(languages, owner, own["code"].to_numpy(np.int64))
@@ -121,7 +121,8 @@ def language(text: Column | str, model: LanguageFilter, docs: DataFrame) -> Colu
 
     known is the share of the text's n-grams that the language has, score its share
     among all languages' (0 to 1).  A text that is null or has no letter is ``und`` with
-    score 0; ties go to the language that comes first in the alphabet.
+    score 0; ties go to the language that comes first in the alphabet.  If the filter
+    knows no language, lang_pred is null for texts with letters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
 

@@ -196,10 +196,12 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     column ``dropped`` (empty if there are none).  All rows stay; a text of which no line
     is left is ''.  A column of that name is replaced; null texts stay null."""
     lines = (repeated_lines(docs, doc_id, text, min_words).groupBy("doc_id")
-             .agg(F.sort_array(F.collect_set(F.col("line").cast("int"))).alias("_lines"))
-             .withColumnRenamed("doc_id", "_doc"))
-    docs = docs.drop(dropped)
-    kept = F.array_join(F.filter(F.split(F.col(text), "\n", -1), lambda x, i: ~F.array_contains("_lines", i)), "\n")
-    return (docs.join(lines, docs[doc_id].cast("long") == lines["_doc"], "left")
-            .withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept))
-            .withColumn(dropped, F.coalesce("_lines", F.array().cast("array<int>"))).drop("_doc", "_lines"))
+             .agg(F.sort_array(F.collect_set(F.col("line").cast("int"))).alias("lines")))
+    columns = [c for c in docs.columns if c != dropped]
+    rows = docs.select(F.struct(*columns).alias("row"), F.col(doc_id).cast("long").alias("doc_id"))
+    old = F.col("row")[text]
+    kept = F.array_join(F.filter(F.split(old, "\n", -1), lambda x, i: ~F.array_contains("lines", i)), "\n")
+    new = F.when(F.col("lines").isNull(), old).otherwise(kept)
+    return rows.join(lines, "doc_id", "left").select(
+        *[(new if c == text else F.col("row")[c]).alias(c) for c in columns],
+        F.coalesce("lines", F.array().cast("array<int>")).alias(dropped))

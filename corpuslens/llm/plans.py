@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.llm import (bpe_codec, contamination, language_id, line_duplicates, near_duplicates,
-                            repetition, token_counts, token_files)
+from corpuslens.llm import (bpe_codec, chat_format, contamination, language_id, line_duplicates, near_duplicates,
+                            repetition, secrets_scan, token_counts, token_files)
 from corpuslens.llm.pretokens import read_vocabulary
 from corpuslens.session import new_run_dir
 
@@ -92,3 +92,38 @@ def document_benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds an item of the benchmark, with the item."""
     benchmark = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
     return contamination.benchmark_copies(documents(spark, data_dir), benchmark)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document: how many of each kind, and where they stand."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    found = docs.select("doc_id", secrets_scan.secret_spans("text", secrets_scan.learn_formats(docs)).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+    by_pattern = F.filter("found", lambda s: s["kind"] != secrets_scan.LEARNED)
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets_scan.PATTERNS],
+        F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+        count(secrets_scan.LEARNED).alias("n_format"))
+
+
+def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(data_dir, "conversations.parquet"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) formatted for training and read back:
+    size and digests of their turns and of the text that is learned from."""
+    formatted = chat_format.format_trees(chat_format.turns_as_messages(turns))
+    back = formatted.select(F.col("tree").alias("conv_id"), "formatted", chat_format.read_turns("formatted").alias("turns"),
+                            chat_format.read_learned("formatted", "loss_mask").alias("learned"))
+    whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
