@@ -25,11 +25,14 @@ SHINGLE_WORDS = 5
 # At a similarity of 0.85 a pair shares none of 30 bands of 6 minima in one of 10^6
 # cases; at 0.3 it shares one in 50.
 BANDS, ROWS = 30, 6
-# Share of equal minima below which a pair is given up before its full sets are read:
-# seven standard deviations below what a similarity of 0.85 gives.
-SIGNATURE_FLOOR = 0.66
+# A signature is the lowest bit of each minimum.  A pair with more different bits than
+# this is given up before its full sets are read; a similarity of 0.85 gives 13.5, and so
+# many only at seven standard deviations.
+MOST_DIFFERENT = 38
+# Ids up to this number are sent to all tasks, 32 MB; more are joined by shuffling.
+BROADCAST_IDS = 1 << 22
 
-SIGNATURE_TYPE = "struct<n: bigint, set_a: bigint, set_b: bigint, bands: array<bigint>, sketch: binary>"
+SIGNATURE_TYPE = "struct<n: bigint, set_a: bigint, set_b: bigint, bands: array<bigint>, bits: array<bigint>>"
 
 
 def shingle_sets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +67,7 @@ def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
 
 def signature(text: Column | str) -> Column:
     """Size of a text's shingle set, two 64-bit sums that stand for the set, its band
-    keys, and the low bytes of its minima.  Without words: 0, 0, 0, none and none."""
+    keys, and the low bits of its minima.  Without words: 0, 0, 0, none and none."""
     a, b = _hash_functions()
 
     @F.arrow_udf(SIGNATURE_TYPE)
@@ -85,16 +88,18 @@ def signature(text: Column | str) -> Column:
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(filled), BANDS))
             for k in range(ROWS):
                 bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + minima[:, k::ROWS])
+            low = np.zeros((len(filled), -(-len(a) // 64) * 64), np.uint8)
+            low[:, :len(a)] = minima & 1
+            low = np.packbits(low, axis=1).reshape(-1).view(np.int64)
             has = np.append(0, np.cumsum(n > 0)).astype(np.int32)
             out.append(pa.StructArray.from_arrays([
                 pa.array(n.astype(np.int64)), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
                 pa.ListArray.from_arrays(has * BANDS, np.ascontiguousarray(bands).reshape(-1).view(np.int64)),
-                pa.Array.from_buffers(pa.binary(), len(part), [
-                    None, pa.py_buffer(has * len(a)), pa.py_buffer(minima.astype(np.uint8).tobytes())]),
-            ], ["n", "set_a", "set_b", "bands", "sketch"]))
+                pa.ListArray.from_arrays(has * (len(low) // max(1, len(filled))), low),
+            ], ["n", "set_a", "set_b", "bands", "bits"]))
         return pa.concat_arrays(out) if out else pa.array([], pa.struct([
             ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-            ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())]))
+            ("bands", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))]))
 
     return sign(text)
 
@@ -109,12 +114,9 @@ def shingles(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
 
 
-@F.arrow_udf(T.DoubleType())
-def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The share of minima in which two signatures agree."""
-    n = BANDS * ROWS
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, n) for x in (left, right))
-    return pa.array((a == b).mean(axis=1) if len(a) else [], pa.float64())
+def different_bits(left: str, right: str) -> Column:
+    """In how many minima's low bits two signatures differ."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -155,7 +157,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
     """
     if similarity < 0.8:
         raise ValueError("the bands are laid out for similarities of 0.8 or more")
-    spark = docs.sparkSession
+    spark, percent = docs.sparkSession, round(100 * similarity)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     root = new_run_dir(spark, "near-duplicates")
 
@@ -169,36 +171,40 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
     nodes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     sketches = stored(
         linkable.join(nodes.withColumnRenamed("node", "doc_id"), ["doc_id", "set_a", "set_b"], "left_semi")
-        .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "bands", "sketch"), "nodes")
+        .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "n", "bands", "bits"), "nodes")
 
     members = sketches.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared.drop("n"), "bucket"), "buckets")
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) whose signatures agree well, with how well."""
-        known = sketches.select("node", "sketch")
-        return (pairs.distinct()
-                .join(known.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-                .join(known.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-                .select("a", "b", agreement("sketch_a", "sketch_b").alias("share"))
-                .where(F.col("share") >= SIGNATURE_FLOOR))
+    def similar(x: str, y: str) -> Column:
+        """Whether sizes and signatures let two nodes be near copies."""
+        n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+        return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
+                & (different_bits(f"{x}.bits", f"{y}.bits") <= MOST_DIFFERENT))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """Those pairs (a, b) whose full sets are similar enough, as edges."""
         wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        sets = (docs.join(wanted, "doc_id", "left_semi")
-                .select(F.col("doc_id").alias("node"), shingles("text").alias("set")))
+        if wanted.count() <= BROADCAST_IDS:
+            wanted = F.broadcast(wanted)
+        sets = stored(docs.join(wanted, "doc_id", "left_semi")
+                      .select(F.col("doc_id").alias("node"), shingles("text").alias("set")), f"{name}-sets")
         common = F.size(F.array_intersect("set_a", "set_b"))
-        return (pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
-                .join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
-                .select("a", "b", common.alias("i"), (F.size("set_a") + F.size("set_b") - common).alias("u"))
-                .where(100 * F.col("i") >= round(100 * similarity) * F.col("u"))
-                .select(F.col("a").alias("u"), F.col("b").alias("v")))
-
-    stars = likely(members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")))
-    best = stars.groupBy("b").agg(F.max(F.struct("share", -F.col("a"))).alias("best"))
-    links = stored(confirmed(stored(best.select((-F.col("best.col2")).alias("a"), "b"), "first-pairs")), "links")
+        return stored(
+            pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
+            .join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
+            .select("a", "b", common.alias("i"), (F.size("set_a") + F.size("set_b") - common).alias("u"))
+            .where(100 * F.col("i") >= percent * F.col("u"))
+            .select(F.col("a").alias("u"), F.col("b").alias("v")), name)
+
+    known = sketches.select("node", "n", "bits")
+    stars = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    stars = (stars.alias("p").join(known.alias("x"), F.col("p.a") == F.col("x.node"))
+             .join(known.alias("y"), F.col("p.b") == F.col("y.node")).where(similar("x", "y"))
+             .select("a", "b", different_bits("x.bits", "y.bits").alias("different")))
+    best = stars.groupBy("b").agg(F.min(F.struct("different", "a")).alias("best")).select("best.a", "b")
+    links = confirmed(stored(best, "first-pairs"), "first-links")
     component = connected_components(links)
 
     # What is left: links between nodes that meet in a bucket but not in a component.
@@ -206,11 +212,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
               .join(component.select(F.col("u").alias("node"), F.col("v").alias("part")), "node", "left")
               .withColumn("part", F.coalesce("part", "node")))
     mixed_up = placed.groupBy("bucket").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
-    placed = stored(placed.join(mixed_up.select("bucket"), "bucket", "left_semi"), "mixed-buckets")
+    placed = stored(placed.join(mixed_up.select("bucket"), "bucket", "left_semi").join(known, "node"), "mixed-buckets")
     x, y = placed.alias("x"), placed.alias("y")
-    across = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") < F.col("y.part")))
-              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
-    more = stored(confirmed(stored(likely(across).select("a", "b"), "second-pairs")), "more-links")
+    across = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") < F.col("y.part")) & similar("x", "y"))
+              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+    more = confirmed(stored(across, "second-pairs"), "second-links")
     if not more.isEmpty():
         component = connected_components(component.union(more))
 
