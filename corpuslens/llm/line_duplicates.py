@@ -122,46 +122,52 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
             .where("doc_id IS NOT NULL AND text IS NOT NULL"))
 
-    @F.arrow_udf("array<struct<line: bigint, own: bigint, keys: array<bigint>>>")
-    def line_keys(texts: pa.Array) -> pa.Array:
-        out = []
+    @F.arrow_udf("array<struct<own: bigint, place: bigint, keys: array<bigint>>>")
+    def line_keys(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        out, first = [], 0
         for part in slices(texts):
             lines = _lines(part, min_words)
             own, keys = _keys(lines, _Sums(lines, lines.hashes))
             each = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32),
                                             _as_long(keys.reshape(-1)))
-            out.append(_lists(lines.doc, len(part), {"line": _as_long(lines.number), "own": _as_long(own), "keys": each}))
-        return pa.concat_arrays(out)
-
-    # A line that stands in two places, or an end that stands in two different lines.
-    seen = (docs.select("doc_id", F.explode(line_keys("text")).alias("l"))
-            .select("l.own", F.xxhash64("doc_id", "l.line").alias("place"), F.posexplode("l.keys").alias("i", "key"))
-            .select("key", F.when(F.col("i") == 0, F.col("place")).otherwise(F.col("own")).alias("by")))
+            out.append(_lists(lines.doc, len(part), {
+                "own": _as_long(own), "place": _as_long(_places(ids, first, lines)), "keys": each}))
+            first += len(part)
+        return pa.concat_arrays(out) if out else pa.array([], _list_type("own", "place", keys=pa.list_(pa.int64())))
+
+    # Keys are shared if a line stands in two places, or an end in two different lines.
+    seen = (docs.select(F.explode(line_keys("doc_id", "text")).alias("l"))
+            .select("l.own", "l.place", F.posexplode("l.keys").alias("i", "key"))
+            .select("key", F.when(F.col("i") == 0, F.col("place")).otherwise(F.col("own")).alias("by"),
+                    F.when(F.col("i") == 0, F.col("place")).alias("place")))
     root = new_run_dir(spark, "line-duplicates")
-    (seen.groupBy("key").agg(F.min("by").alias("lo"), F.max("by").alias("hi")).where("lo < hi").select("key")
-     .write.parquet(f"{root}/keys"))
-    shared = spark.read.parquet(f"{root}/keys")
-    bits = min(MAX_BITMAP_BITS, 1 << max(16, (16 * shared.count()).bit_length()))
-    place = F.col("key").bitwiseAND(bits - 1)
-    filled = (shared.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
-              .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[filled["word"]] = filled["bits"]
-    bitmap = spark.sparkContext.broadcast(bitmap.view(np.uint64))
-
-    @F.arrow_udf("array<struct<line: bigint, slot: bigint, key: bigint, check: bigint>>")
-    def variants(texts: pa.Array) -> pa.Array:
-        out = []
+    (seen.groupBy("key").agg(F.min("by").alias("lo"), F.max("by").alias("hi"), F.min("place").alias("place"))
+     .where("lo < hi OR place IS NOT NULL").selectExpr("key", "lo < hi AS shared", "place").write.parquet(f"{root}/keys"))
+    seen = spark.read.parquet(f"{root}/keys")
+    shared_keys = spark.sparkContext.broadcast(_bitmap(seen.where("shared").select("key")))
+
+    @F.arrow_udf("boolean")
+    def seems_shared(keys: pa.Array) -> pa.Array:
+        return pa.array(_noted(shared_keys.value, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    # Of the places of a repeated line one is enough to emit its variants.  Any line that
+    # seems repeated has a place here, so that none is passed over.
+    places = spark.sparkContext.broadcast(_bitmap(
+        seen.where(F.col("place").isNotNull() & seems_shared("key")).select(F.col("place").alias("key"))))
+
+    @F.arrow_udf("array<struct<line: bigint, own: bigint, slot: bigint, key: bigint, check: bigint>>")
+    def variants(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        out, first = [], 0
         for part in slices(texts):
             lines = _lines(part, min_words)
             sums = _Sums(lines, lines.hashes)
-            keys = _keys(lines, sums)[1]
-            place = keys & np.uint64(bits - 1)
-            likely = (bitmap.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)) > 0
-            emits = np.flatnonzero(likely.any(axis=1))
-            lines = lines._replace(doc=lines.doc[emits], number=lines.number[emits], begin=lines.begin[emits], end=lines.end[emits])
-            # Only a neighbour by an end needs variants.
-            n = np.where(likely[emits, 1:].any(axis=1), lines.end - lines.begin, 0)
+            own, keys = _keys(lines, sums)
+            known = _noted(shared_keys.value, keys)
+            here = ~known[:, 0] | _noted(places.value, _places(ids, first, lines))
+            first += len(part)
+            emits = np.flatnonzero(known.any(axis=1))
+            lines = lines._replace(**{f: getattr(lines, f)[emits] for f in ("doc", "number", "begin", "end")})
+            n = np.where(here[emits] & known[emits, 1:].any(axis=1), lines.end - lines.begin, 0)
             of = np.repeat(np.arange(len(emits)), n + 1)
             slot = ragged_positions(np.full(len(emits), _WHOLE), n + 1)
             word = lines.begin[of] + np.maximum(slot, 0)
@@ -170,24 +176,60 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 columns.append(np.where(whole, s.part(lines.begin, lines.begin, lines.end)[of],
                                         s.without(lines.begin[of], lines.end[of], word)))
             out.append(_lists(lines.doc[of], len(part), {
-                "line": _as_long(lines.number[of]), "slot": pa.array(slot),
+                "line": _as_long(lines.number[of]), "own": _as_long(own[emits][of]), "slot": pa.array(slot),
                 "key": _as_long(columns[0]), "check": _as_long(columns[1])}))
-        return pa.concat_arrays(out)
+        return pa.concat_arrays(out) if out else pa.array([], _list_type("line", "own", "slot", "key", "check"))
 
-    (docs.select("doc_id", F.explode(variants("text")).alias("v"))
-     .select(F.struct("doc_id", "v.line").alias("at"), "v.slot", "v.key", "v.check").write.parquet(f"{root}/variants"))
+    (docs.select("doc_id", F.explode(variants("doc_id", "text")).alias("v")).select("doc_id", "v.*")
+     .write.parquet(f"{root}/variants"))
     found = spark.read.parquet(f"{root}/variants")
-    # Equal but for the word at the same place, or equal.
-    same = found.groupBy("key", "check", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
-    replaced = found.join(same.drop("last"), ["key", "check", "slot"]).where("first < at").select("at")
+    whole = found.where(F.col("slot") == _WHOLE).select("key", "check", F.struct("doc_id", "line").alias("at"))
+    firsts = whole.groupBy("key", "check").agg(F.min("at").alias("first"))
+    repeated = whole.join(firsts, ["key", "check"]).where("first < at").select("at")
+
+    # Few variants are those of two lines; only these are looked at further.
+    shared = found.groupBy("key").agg(F.min("own").alias("lo"), F.max("own").alias("hi")).where("lo < hi").select("key")
+    found = found.join(shared, "key", "left_semi").select("key", "check", "slot", "own").distinct()
+    lines = firsts.select(F.col("key").alias("own"), "first")
+    found = found.join(lines, "own")
+    # Equal but for the word at the same place.
+    same = (found.where(F.col("slot") != _WHOLE).groupBy("key", "check", "slot").agg(F.min("first").alias("earliest")))
+    replaced = found.join(same, ["key", "check", "slot"]).where("earliest < first")
     # A whole line that equals another one without some word.
     added = (found.groupBy("key", "check")
-             .agg(F.min(F.when(F.col("slot") == _WHOLE, F.col("at"))).alias("whole"),
-                  F.min(F.when(F.col("slot") != _WHOLE, F.col("at"))).alias("longer"))
+             .agg(F.min(F.when(F.col("slot") == _WHOLE, F.col("first"))).alias("whole"),
+                  F.min(F.when(F.col("slot") != _WHOLE, F.col("first"))).alias("longer"))
              .where("whole IS NOT NULL AND longer IS NOT NULL"))
-    added = (found.join(added, ["key", "check"])
-             .where(F.when(F.col("slot") == _WHOLE, F.col("longer")).otherwise(F.col("whole")) < F.col("at")).select("at"))
-    return replaced.union(added).distinct().select("at.*")
+    other = F.when(F.col("slot") == _WHOLE, F.col("longer")).otherwise(F.col("whole"))
+    added = found.join(added, ["key", "check"]).where(other < F.col("first"))
+    return repeated.union(replaced.select("first")).union(added.select("first")).distinct().select("at.*")
+
+
+def _places(ids: pa.Array, first: int, lines: Lines) -> np.ndarray:
+    """A hash of the document and place of each line; the slice's first text is ids[first]."""
+    doc = ids.to_numpy(zero_copy_only=False)[first + lines.doc].astype(np.int64).view(np.uint64)
+    return mixed(mixed(doc) + lines.number.astype(np.uint64))
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap of the keys' low bits, with about one in 16 bits set, or more if there are
+    so many keys that it has its largest size."""
+    bits = min(MAX_BITMAP_BITS, 1 << max(16, (16 * keys.count()).bit_length()))
+    place = F.col("key").bitwiseAND(F.lit(bits - 1))
+    filled = (keys.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
+              .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    out = np.zeros(bits // 64, np.int64)
+    out[filled["word"]] = filled["bits"]
+    return out.view(np.uint64)
+
+
+def _noted(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & np.uint64(64 * len(bitmap) - 1)
+    return (bitmap[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)) > 0
+
+
+def _list_type(*names: str, **more: pa.DataType) -> pa.DataType:
+    return pa.list_(pa.struct([*((n, pa.int64()) for n in names), *more.items()]))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
