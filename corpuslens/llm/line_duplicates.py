@@ -26,6 +26,9 @@ from corpuslens.session import new_run_dir
 # Shorter lines may well be equal by chance, and always stay.
 MIN_WORDS = 8
 MAX_BITMAP_BITS = 1 << 30
+# Up to this number of variants that lines share are sent to all tasks, 32 MB; more are
+# joined by shuffling.
+BROADCAST_KEYS = 1 << 22
 
 _BASE = 0x9E3779B97F4A7C15
 _WHOLE = -1
@@ -188,8 +191,14 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     repeated = whole.join(firsts, ["key", "check"]).where("first < at").select("at")
 
     # Few variants are those of two lines; only these are looked at further.
-    shared = found.groupBy("key").agg(F.min("own").alias("lo"), F.max("own").alias("hi")).where("lo < hi").select("key")
-    found = found.join(shared, "key", "left_semi").select("key", "check", "slot", "own").distinct()
+    (found.groupBy("key").agg(F.min("own").alias("lo"), F.max("own").alias("hi")).where("lo < hi").select("key")
+     .write.parquet(f"{root}/shared-variants"))
+    shared = spark.read.parquet(f"{root}/shared-variants")
+    if shared.count() <= BROADCAST_KEYS:
+        shared = F.broadcast(shared)
+    (found.join(shared, "key", "left_semi").select("key", "check", "slot", "own").distinct()
+     .write.parquet(f"{root}/candidates"))
+    found = spark.read.parquet(f"{root}/candidates")
     lines = firsts.select(F.col("key").alias("own"), "first")
     found = found.join(lines, "own")
     # Equal but for the word at the same place.
