@@ -21,8 +21,9 @@ SENTENCE = r"[^.!?\p{IsWhite_Space}][^.!?]*[.!?]*"
 # Abbreviations whose dots never end a sentence (matched as whole words, any case).
 ABBREVIATIONS = ("mr.", "mrs.", "dr.", "st.", "a.m.", "p.m.", "e.g.", "etc.", "no.", "vol.")
 
-# Private-use character standing in for a protected dot while sentences are cut.
-_DOT_MASK = "\ue000"
+# Stands in for a protected dot while sentences are cut: a code point that is never a
+# character, as texts from PDF files hold private-use ones.
+_DOT_MASK = "\ufdd0"
 _NOT_WORD_BEFORE = r"(?<![\p{L}\p{N}_])"
 
 
@@ -50,7 +51,7 @@ PROTECTED_DOT = _protected_dot_pattern()
 
 
 def mask_protected_dots(c: Column) -> Column:
-    """Replace dots that must not end a sentence by a private-use mask character."""
+    """Replace dots that must not end a sentence by a mask character."""
     return F.regexp_replace(c, PROTECTED_DOT, _DOT_MASK)
 
 

@@ -23,6 +23,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "16g"))
+    if SparkSession.getActiveSession() is None:
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="corpuslens-"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -31,14 +33,17 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job outputs: ``spark.checkpoint.dir``.
 
-    When the session has none (a local run), a fresh folder under the system
-    temporary directory is created and set as the checkpoint directory.
+    A local session without one uses a new folder of this machine.  On a cluster each
+    machine would have its own, so the setting must be there.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
+        if not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="corpuslens-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base
 
 

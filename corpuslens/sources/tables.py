@@ -74,7 +74,9 @@ def current_lines(lines: DataFrame, files: DataFrame | None,
     x = lines
     if files is not None:
         x = x.join(listed_file_ids(files), "file_id", "left_semi")
-    x = x.withColumn("chunk", F.expr(f"line_no div {int(chunk_lines)}"))
+    # Never null, so that no branch of a plan filters on it below the shuffle and all
+    # branches share one.
+    x = x.withColumn("chunk", F.coalesce(F.expr(f"line_no div {int(chunk_lines)}"), F.lit(0)))
     x = x.repartition("file_id", "chunk")
     latest = F.max(F.struct("loaded_at", "line")).alias("_latest")
     x = (x.groupBy("file_id", "chunk", "line_no").agg(latest)

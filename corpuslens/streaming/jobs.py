@@ -115,7 +115,7 @@ def stream_hourly_deliveries(spark: SparkSession, stream: DataFrame, root: str)
     t = VersionedTable(os.path.join(root, "state", "hour_file"))
 
     def handle(batch, batch_id):
-        delta = (batch.groupBy(F.date_trunc("hour", "loaded_at").alias("hour_start"), "file_id")
+        delta = (batch.groupBy(F.expr("timestamp_seconds(unix_seconds(loaded_at) div 3600 * 3600)").alias("hour_start"), "file_id")
                  .agg(F.count(F.lit(1)).alias("n")))
         prev = t.read(spark, HOURLY_SCHEMA, before=batch_id)
         t.write(prev.unionByName(delta).groupBy("hour_start", "file_id")

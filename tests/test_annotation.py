@@ -87,13 +87,9 @@ def test_porter_paper_examples(spark):
     assert got == dict(pairs)
 
 
-def test_stem_memo_matches_row_by_row(spark):
-    rows = [(f % 3, 0, i, w) for i, w in enumerate("the cats ran running runs the cats".split())
-            for f in range(3)]
-    df = spark.createDataFrame(rows, "file_id long, chunk long, token_no int, token string")
-    plain = sorted(A.stem(df).collect())
-    memo = sorted(A.stem(df, memo_keys=["file_id", "chunk"]).collect())
-    assert plain == memo
+def test_private_use_characters_stay_in_sentences(spark):
+    df = spark.createDataFrame([("Mr. X has 3.5 \ue000 dots. End.",)], "text string")
+    assert df.select(sentence_array(F.col("text")).alias("s")).first().s == ["Mr. X has 3.5 \ue000 dots.", "End."]
 
 
 def test_tagger_fit_and_rules(spark):

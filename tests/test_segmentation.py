@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpuslens.operators import segment as SG
+from corpuslens.plans import corpus
 from corpuslens.sources.tables import current_lines
 
 from .helpers import files_frame, lines_frame
@@ -141,3 +142,11 @@ def test_read_text_files_in_order(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows == [(0, 0, "isbn 1"), (0, 1, "first"), (0, 2, ""), (0, 3, "third"),
                     (1, 0, "b0"), (1, 1, "b1")]
+
+
+def test_books_shuffle_the_line_text_once(spark, sf0001):
+    books = corpus.assemble_books(spark, sf0001)
+    books.collect()
+    plan = books._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [x for x in plan.splitlines() if "FileScan parquet" in x and "line_no" in x]
+    assert len(scans) == 1
