@@ -12,6 +12,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,10 +32,13 @@ BANDS, ROWS = 30, 6
 # this is given up before its full sets are read; a similarity of 0.85 gives 13.5, and so
 # many only at seven standard deviations.
 MOST_DIFFERENT = 38
+# Shingles are dealt to so many bins, and a node keeps whether each holds an odd number.
+# Two nodes differ in no more bins than they have shingles that the other lacks.
+BINS = 512
 # Ids up to this number are sent to all tasks, 32 MB; more are joined by shuffling.
 BROADCAST_IDS = 1 << 22
 
-SIGNATURE_TYPE = "struct<n: bigint, set_a: bigint, set_b: bigint, bands: array<bigint>, bits: array<bigint>>"
+SIGNATURE_TYPE = "struct<n: bigint, set_a: bigint, set_b: bigint, bands: array<bigint>, bits: array<bigint>, odd: array<bigint>>"
 
 
 def shingle_sets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +73,8 @@ def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
 
 def signature(text: Column | str) -> Column:
     """Size of a text's shingle set, two 64-bit sums that stand for the set, its band
-    keys, and the low bits of its minima.  Without words: 0, 0, 0, none and none."""
+    keys, the low bits of its minima, and which bins hold an odd number of shingles.
+    Without words: 0, 0, 0 and three times none."""
     a, b = _hash_functions()
 
     @F.arrow_udf(SIGNATURE_TYPE)
@@ -91,15 +98,19 @@ def signature(text: Column | str) -> Column:
             low = np.zeros((len(filled), -(-len(a) // 64) * 64), np.uint8)
             low[:, :len(a)] = minima & 1
             low = np.packbits(low, axis=1).reshape(-1).view(np.int64)
+            odd = np.zeros(len(filled) * BINS // 64, np.uint64)
+            bins = np.repeat(np.arange(len(filled)) * BINS, n[filled]) + (key % np.uint64(BINS)).astype(np.int64)
+            np.bitwise_xor.at(odd, bins // 64, np.uint64(1) << (bins % 64).astype(np.uint64))
             has = np.append(0, np.cumsum(n > 0)).astype(np.int32)
             out.append(pa.StructArray.from_arrays([
                 pa.array(n.astype(np.int64)), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
                 pa.ListArray.from_arrays(has * BANDS, np.ascontiguousarray(bands).reshape(-1).view(np.int64)),
                 pa.ListArray.from_arrays(has * (len(low) // max(1, len(filled))), low),
-            ], ["n", "set_a", "set_b", "bands", "bits"]))
+                pa.ListArray.from_arrays(has * (BINS // 64), odd.view(np.int64)),
+            ], ["n", "set_a", "set_b", "bands", "bits", "odd"]))
         return pa.concat_arrays(out) if out else pa.array([], pa.struct([
             ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-            ("bands", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))]))
+            ("bands", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64())), ("odd", pa.list_(pa.int64()))]))
 
     return sign(text)
 
@@ -114,9 +125,10 @@ def shingles(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
 
 
-def different_bits(left: str, right: str) -> Column:
-    """In how many minima's low bits two signatures differ."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
+def different_bits(left: str, right: str, n_bits: int) -> Column:
+    """In how many of their bits two arrays of 64-bit words differ."""
+    words = [F.bit_count(F.col(left)[k].bitwiseXOR(F.col(right)[k])) for k in range(-(-n_bits // 64))]
+    return reduce(add, words)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -171,17 +183,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
     nodes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     sketches = stored(
         linkable.join(nodes.withColumnRenamed("node", "doc_id"), ["doc_id", "set_a", "set_b"], "left_semi")
-        .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "n", "bands", "bits"), "nodes")
+        .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "n", "bands", "bits", "odd"), "nodes")
 
     members = sketches.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared.drop("n"), "bucket"), "buckets")
 
     def similar(x: str, y: str) -> Column:
-        """Whether sizes and signatures let two nodes be near copies."""
+        """Whether sizes, signatures and bins let two nodes be near copies."""
         n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
         return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
-                & (different_bits(f"{x}.bits", f"{y}.bits") <= MOST_DIFFERENT))
+                & (different_bits(f"{x}.bits", f"{y}.bits", BANDS * ROWS) <= MOST_DIFFERENT)
+                & ((100 + percent) * different_bits(f"{x}.odd", f"{y}.odd", BINS) <= (100 - percent) * (n + m)))
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """Those pairs (a, b) whose full sets are similar enough, as edges."""
@@ -198,11 +211,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
             .where(100 * F.col("i") >= percent * F.col("u"))
             .select(F.col("a").alias("u"), F.col("b").alias("v")), name)
 
-    known = sketches.select("node", "n", "bits")
+    known = sketches.select("node", "n", "bits", "odd")
     stars = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     stars = (stars.alias("p").join(known.alias("x"), F.col("p.a") == F.col("x.node"))
              .join(known.alias("y"), F.col("p.b") == F.col("y.node")).where(similar("x", "y"))
-             .select("a", "b", different_bits("x.bits", "y.bits").alias("different")))
+             .select("a", "b", different_bits("x.bits", "y.bits", BANDS * ROWS).alias("different")))
     best = stars.groupBy("b").agg(F.min(F.struct("different", "a")).alias("best")).select("best.a", "b")
     links = confirmed(stored(best, "first-pairs"), "first-links")
     component = connected_components(links)
