@@ -219,3 +219,12 @@ def test_annotate_matches_per_token_layers(spark):
         assert got == expected[i]
     assert out[1].finished_token[:3] == ["Zint", "zint", "ran"]
     assert out[1].finished_spell[4] == "running"
+
+
+def test_texts_without_words_score_the_prior(spark):
+    model = spark.createDataFrame([("word", "good", 2.0), ("word", "bad", -3.0), ("prior", None, 0.5)],
+                                  "kind string, word string, weight double")
+    texts = spark.createDataFrame([(1, "Good, good bad"), (2, ""), (3, None), (4, "12 !"), (5, "unknown")],
+                                  "text_id long, text string")
+    scores = {r.text_id: float(r.score) for r in S.score_texts(texts, model).collect()}
+    assert scores == {1: 1.5, 2: 0.5, 3: 0.5, 4: 0.5, 5: 0.5}
