@@ -135,25 +135,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of the edges (u, v) can reach: u, v.
 
     Alternating large-star and small-star: every step points neighbours of a node at
-    the smallest one among them, until nothing changes.  Neighbours are never gathered.
+    the smallest one among them, until only stars are left.  Neighbours are never gathered.
     """
+    spark, root, step = edges.sparkSession, new_run_dir(edges.sparkSession, "components"), 0
+
+    def written(pairs: DataFrame) -> DataFrame:
+        pairs.where("u <> v").distinct().write.parquet(f"{root}/{step}")
+        return spark.read.parquet(f"{root}/{step}")
+
     def pointed(pairs: DataFrame) -> DataFrame:
         """(u, v) as (v, smallest neighbour of u, or u itself)."""
         least = pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         return pairs.join(least, "u")
 
-    edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    before = None
-    while True:
+    edges = written(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
+    while not _only_stars(edges):
+        step += 1
         both = edges.union(edges.select("v", "u"))
-        large = pointed(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = pointed(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         small = pointed(large)
-        edges = (small.select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .union(small.select("u", F.col("m").alias("v"))).where("u <> v").distinct().checkpoint())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges
-        before = now
+        edges = written(small.select(F.col("v").alias("u"), F.col("m").alias("v"))
+                        .union(small.select("u", F.col("m").alias("v"))))
+    return edges
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has just one, which has none itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    return (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+            .where("up > 1 OR (up = 1 AND down = 1)").isEmpty())
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "doc_id",
@@ -179,11 +190,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
 
     signed = stored(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"), "signed")
     linkable = signed.where("n > 0 AND doc_id IS NOT NULL")
-    # One node for each set: the smallest id that has it.
+    # One node for each set: the smallest id that has it.  An id may have several sets.
     nodes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     sketches = stored(
         linkable.join(nodes.withColumnRenamed("node", "doc_id"), ["doc_id", "set_a", "set_b"], "left_semi")
-        .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "n", "bands", "bits", "odd"), "nodes")
+        .dropDuplicates(["doc_id", "set_a", "set_b"]).select(F.col("doc_id").alias("node"), "n", "bands", "bits", "odd"), "nodes")
 
     members = sketches.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -218,7 +229,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
              .select("a", "b", different_bits("x.bits", "y.bits", BANDS * ROWS).alias("different")))
     best = stars.groupBy("b").agg(F.min(F.struct("different", "a")).alias("best")).select("best.a", "b")
     links = confirmed(stored(best, "first-pairs"), "first-links")
-    component = connected_components(links)
+    # Different texts of one id belong together, too.
+    versions = linkable.groupBy("doc_id").agg(F.min("set_a").alias("lo"), F.max("set_a").alias("hi")).where("lo < hi")
+    versions = (linkable.join(versions.select("doc_id"), "doc_id", "left_semi").join(nodes, ["set_a", "set_b"])
+                .select(F.col("doc_id").alias("u"), F.col("node").alias("v")))
+    component = connected_components(links.union(versions))
 
     # What is left: links between nodes that meet in a bucket but not in a component.
     placed = (members.select("bucket", "node")

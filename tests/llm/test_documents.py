@@ -61,6 +61,12 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(frame(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_versions_of_one_id_join_their_groups(spark):
+    rows = [(3, "a b c d e f"), (5, "a b c d e f"), (5, "t u v w x y z"), (7, "t u v w x y z"), (8, "k l m n o p")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (5, 3), (5, 3), (7, 3), (8, 8)]
+
+
 def test_components_of_long_chains(spark):
     shared_dir(spark)
     edges = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101)]
