@@ -253,6 +253,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
     moved = (several.join(component.select(F.col("u").alias("node"), "v"), "node", "left")
              .where("k > 1 OR v IS NOT NULL")
              .select("set_a", "set_b", F.coalesce("v", "node").alias("v")))
+    # Read from a table, it leaves adaptive execution free to split a large group of copies.
+    moved = stored(moved, "moved")
     return (signed.join(moved, ["set_a", "set_b"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("v", "doc_id")).alias("component_id"))
