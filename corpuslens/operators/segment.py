@@ -73,7 +73,7 @@ def assemble_books(cur: DataFrame, marker: str = BOOK_MARKER, sep: str = "\n",
 
 
 def exclusive_offsets(summary: DataFrame, measures: list[str],
-                      file_block: int = FILE_BLOCK) -> DataFrame:
+                      file_block: int | None = None) -> DataFrame:
     """For a per-(file_id, chunk) summary, add ``<m>_before`` for each measure:
     the sum of m over every (file_id, chunk) earlier in the global order.
 
@@ -83,7 +83,7 @@ def exclusive_offsets(summary: DataFrame, measures: list[str],
     """
     per_file = (summary.groupBy("file_id")
                 .agg(*[F.sum(m).alias(m) for m in measures])
-                .withColumn("_blk", F.expr(f"file_id div {int(file_block)}")))
+                .withColumn("_blk", F.expr(f"file_id div {int(file_block or FILE_BLOCK)}")))
     blocks = per_file.groupBy("_blk").agg(*[F.sum(m).alias(m) for m in measures])
     w_blk = Window.orderBy("_blk").rowsBetween(_UNB, -1)
     blocks = blocks.select("_blk", *[F.coalesce(F.sum(m).over(w_blk), F.lit(0)).alias(f"_b_{m}")
@@ -164,6 +164,15 @@ def concat_by_key(df: DataFrame, key: str, order_cols: list[str], value: str = "
                     F.size("_ls").cast("long").alias("n_lines")))
 
 
+def head_chunks(cur: DataFrame, n: int) -> DataFrame:
+    """file_id, chunk of the chunks that hold the first n lines: n rows at most.
+
+    Only the keys of ``cur`` are used, so its text is not read for this.
+    """
+    summary = cur.groupBy("file_id", "chunk").agg(F.count(F.lit(1)).alias("n_lines"))
+    return exclusive_offsets(summary, ["n_lines"]).where(F.col("n_lines_before") < n).select("file_id", "chunk")
+
+
 def head_lines(cur: DataFrame, n: int = 100_000) -> DataFrame:
     """The first n lines in (file_id, line_no) order, computed by global position.
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from corpuslens.functions.nlp import word_array
 
 TOP_WORDS = 100
-# Heavy-hitter counters kept per task: the count of any word is
-# underestimated by at most (words seen) / (COUNTERS + 1).
-COUNTERS = 2000
+# Words that the frequent-items sketch keeps track of.
+COUNTERS = 10_000
 
 
 def line_words(cur: DataFrame, keys=("file_id", "chunk", "line_no"),
@@ -46,31 +45,11 @@ def top_words(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
                     "word", F.col("n").cast("long").alias("n")))
 
 
-def _misra_gries(counters: int):
-    import pandas as pd
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["word"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(str), "n": summary.values.astype("int64")})
-
-    return summarise
-
-
 def approx_top_words(words: DataFrame, k: int = TOP_WORDS, counters: int = COUNTERS) -> DataFrame:
     """word, n_est for at most k frequent words, in memory bounded by ``counters``.
 
-    Each task keeps a Misra-Gries summary of its words (Misra and Gries 1982),
-    batch by batch; summaries are mergeable (Agarwal et al. 2012), so adding
-    them per word gives counts that are low by at most W / (counters + 1) for
-    W word occurrences in total.
+    Spark's frequent-items sketch is merged over all tasks.  Its estimates are off by at
+    most 3.5 / counters of all word occurrences.
     """
-    summaries = words.select("word").mapInPandas(_misra_gries(counters), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    return (merged.orderBy(F.col("n").desc(), "word").limit(k)
-            .select("word", F.col("n").cast("long").alias("n_est")))
+    top = F.expr(f"approx_top_k(word, {int(k)}, {int(counters)})")
+    return words.agg(top.alias("top")).select(F.inline("top").alias("word", "n_est"))

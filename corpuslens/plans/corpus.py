@@ -16,7 +16,7 @@ from corpuslens.operators import books as B
 from corpuslens.operators import fragments as FR
 from corpuslens.operators import segment as SG
 from corpuslens.operators import stats as ST
-from corpuslens.sources.tables import load_current_lines, read_table
+from corpuslens.sources.tables import chunk_of, current_lines, load_current_lines, read_table
 
 LINE_KEYS = ["file_id", "line_no"]
 
@@ -67,8 +67,14 @@ def concat_lines_by_book(spark, data_dir):
 
 
 def head_lines(spark, data_dir, n: int = 100_000):
-    """file_id, line_no, line: the first n lines of the ordered corpus."""
-    return SG.head_lines(lines(spark, data_dir), n).select("file_id", "line_no", "line")
+    """file_id, line_no, line: the first n lines of the ordered corpus.
+
+    The chunks that hold them are found by their keys; the text of others is not shuffled."""
+    wanted = SG.head_chunks(lines(spark, data_dir), n)
+    rows = read_table(spark, data_dir, "corpus_lines").withColumn("chunk", chunk_of())
+    rows = rows.join(wanted, ["file_id", "chunk"], "left_semi").drop("chunk")
+    head = SG.head_lines(current_lines(rows, read_table(spark, data_dir, "corpus_files")), n)
+    return head.select("file_id", "line_no", "line")
 
 
 def _line_text(spark, data_dir, expr):

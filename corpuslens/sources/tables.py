@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CORPUS_LINES_SCHEMA = "file_id bigint, line_no bigint, line string, loaded_at timestamp"
@@ -60,6 +60,12 @@ def latest_copies(lines: DataFrame, keys=("file_id", "line_no")) -> DataFrame:
                     F.col("_latest.loaded_at").alias("loaded_at")))
 
 
+def chunk_of(line_no: str = "line_no", chunk_lines: int = DEFAULT_CHUNK_LINES) -> Column:
+    """The chunk of a line.  Never null, so that no branch of a plan filters on it below
+    the shuffle and all branches share one."""
+    return F.coalesce(F.expr(f"{line_no} div {int(chunk_lines)}"), F.lit(0))
+
+
 def current_lines(lines: DataFrame, files: DataFrame | None,
                   chunk_lines: int = DEFAULT_CHUNK_LINES,
                   null_as_empty: bool = True) -> DataFrame:
@@ -74,9 +80,7 @@ def current_lines(lines: DataFrame, files: DataFrame | None,
     x = lines
     if files is not None:
         x = x.join(listed_file_ids(files), "file_id", "left_semi")
-    # Never null, so that no branch of a plan filters on it below the shuffle and all
-    # branches share one.
-    x = x.withColumn("chunk", F.coalesce(F.expr(f"line_no div {int(chunk_lines)}"), F.lit(0)))
+    x = x.withColumn("chunk", chunk_of("line_no", chunk_lines))
     x = x.repartition("file_id", "chunk")
     latest = F.max(F.struct("loaded_at", "line")).alias("_latest")
     x = (x.groupBy("file_id", "chunk", "line_no").agg(latest)

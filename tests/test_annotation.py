@@ -180,11 +180,11 @@ def test_annotate_keeps_rows_and_aligns_layers(spark):
     assert out[1].finished_token == [] and out[2].finished_document == []
 
 
-def test_misra_gries_bound(spark):
+def test_approx_top_words_bound(spark):
     words = ["a"] * 500 + ["b"] * 300 + [f"w{i}" for i in range(2000)]
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
-    got = {r.word: r.n_est for r in V.approx_top_words(df, k=3, counters=50).collect()}
-    bound = len(words) / 51
+    got = {r.word: r.n_est for r in V.approx_top_words(df, k=3, counters=100).collect()}
+    bound = 3.5 * len(words) / 100
     assert set(got) >= {"a", "b"}
     assert abs(got["a"] - 500) <= bound and abs(got["b"] - 300) <= bound
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from corpuslens.operators import segment as SG
@@ -92,6 +93,8 @@ def test_head_lines_and_first_file(spark):
     head = SG.head_lines(cur, 10).orderBy("file_id", "line_no").collect()
     want = [(f, i) for f in sorted(corpus) for i in range(len(corpus[f]))][:10]
     assert [(r.file_id, r.line_no) for r in head] == want
+    chunks = SG.head_chunks(cur, 10).collect()
+    assert sorted((r.file_id, r.chunk) for r in chunks) == [(1, 0), (1, 1), (1, 2), (4, 0), (4, 1)]
     first = SG.first_file_lines(cur, files_frame(spark, corpus), 4).collect()
     assert sorted((r.file_id, r.line_no) for r in first) == [(1, i) for i in range(4)]
 
@@ -113,13 +116,13 @@ def test_rank_by_blocks(spark):
 
 
 def test_segmentation_plan_has_no_unpartitioned_window(spark):
+    def gathered(df):
+        """Whether a plan brings all rows into one partition."""
+        return "SinglePartition" in df._jdf.queryExecution().executedPlan().toString()
+
     cur = _cur(spark, _corpus(), 4)
-    plan = SG.assemble_books(cur)._jdf.queryExecution().executedPlan().toString()
-    assert "Window" in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    for line in plan.splitlines():
-        if "Window [" in line:
-            assert "], [], [" not in line, line
+    assert gathered(cur.withColumn("n", F.row_number().over(Window.orderBy("line_no"))))
+    assert not gathered(SG.assemble_books(cur))
 
 
 def test_union_keeps_order_and_duplicates(spark):
