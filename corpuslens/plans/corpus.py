@@ -224,6 +224,18 @@ def per_file_statistics(spark, data_dir):
                                  for c in ("n_lines", "n_blank", "n_books", "n_words")]))
 
 
+def books_by_collection_language(spark, data_dir):
+    """collection, lang, n_books, n_words: cleaned books under each declared language.
+
+    Language codes are trimmed and lower-cased; files without one are a group of their own."""
+    files = (read_table(spark, data_dir, "corpus_files").where("file_id IS NOT NULL").groupBy("file_id")
+             .agg(F.min("collection").alias("collection"), F.min(F.lower(F.trim("lang"))).alias("lang")))
+    found = (cleaned_lengths(spark, data_dir).groupBy("file_id")
+             .agg(F.count(F.lit(1)).alias("n_books"), F.sum("num_words").alias("n_words")))
+    return (files.join(found, "file_id", "left").groupBy("collection", "lang")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("n_books", "n_words")]))
+
+
 def collection_length_summary(spark, data_dir):
     """collection, n_files, n_books, total_words, mean_words, max_words."""
     files = (read_table(spark, data_dir, "corpus_files")

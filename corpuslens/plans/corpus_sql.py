@@ -166,6 +166,13 @@ SELECT file_id, coalesce(n_lines, 0)::BIGINT AS n_lines, coalesce(n_blank, 0)::B
        coalesce(n_books, 0)::BIGINT AS n_books, coalesce(n_words, 0)::BIGINT AS n_words
 FROM files LEFT JOIN ls USING (file_id) LEFT JOIN bs USING (file_id)"""
 
+BOOKS_BY_COLLECTION_LANGUAGE_SQL = "WITH " + CLEANED_CTE + f""",
+files AS (SELECT file_id, min(collection) AS collection, min(lower(trim(lang))) AS lang
+          FROM corpus_files GROUP BY 1),
+lens AS (SELECT file_id, {_CLEAN_LEN} AS v FROM cleaned)
+SELECT collection, lang, count(v)::BIGINT AS n_books, coalesce(sum(v), 0)::BIGINT AS n_words
+FROM files LEFT JOIN lens USING (file_id) GROUP BY ALL"""
+
 COLLECTION_LENGTH_SUMMARY_SQL = "WITH " + BOOKS_CTE + r""",
 files AS (SELECT file_id, min(collection) AS collection FROM corpus_files GROUP BY 1),
 lens AS (SELECT file_id, len(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+')) AS v FROM books)

@@ -30,6 +30,7 @@ CASES = [
     (C.top_books, Q.TOP_BOOKS_SQL),
     (C.sentence_length_frequencies, Q.SENTENCE_LENGTH_FREQUENCIES_SQL),
     (C.per_file_statistics, Q.PER_FILE_STATISTICS_SQL),
+    (C.books_by_collection_language, Q.BOOKS_BY_COLLECTION_LANGUAGE_SQL),
     (C.collection_length_summary, Q.COLLECTION_LENGTH_SUMMARY_SQL),
     (C.duplicate_books, Q.DUPLICATE_BOOKS_SQL),
     (C.sample_books, Q.SAMPLE_BOOKS_SQL),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from statistics import median_low
 
 import pytest
@@ -17,8 +18,8 @@ def _books(spark, rows):
     return spark.createDataFrame(rows, "file_id long, start_line long, text string").repartition(3)
 
 
-def _brute(texts):
-    sentences = [s.split(" ") for t in texts for s in t.split(".")]
+def brute_statistics(texts):
+    sentences = [re.split(r"[ \t\n\x0b\f\r]+", s) for t in texts for s in t.split(".")]
     sizes = [len(s) for s in sentences]
     return (len(sizes), sum(sizes), len({w for s in sentences for w in s}),
             pytest.approx(sum(sizes) / len(sizes)), median_low(sizes))
@@ -35,9 +36,9 @@ def test_statistics_match_brute_force(spark):
     texts = [".".join(" ".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(rng.randint(1, 8)))
              for _ in range(30)]
     books = _books(spark, [(i, 0, t) for i, t in enumerate(texts)])
-    assert tuple(ST.corpus_statistics(books).first()) == (30, *_brute(texts))
+    assert tuple(ST.corpus_statistics(books).first()) == (30, *brute_statistics(texts))
     got = {r.file_id: tuple(r)[2:] for r in ST.per_book_statistics(books).collect()}
-    assert got == {i: _brute([t]) for i, t in enumerate(texts)}
+    assert got == {i: brute_statistics([t]) for i, t in enumerate(texts)}
 
 
 def test_statistics_of_blank_and_missing_text(spark):
