@@ -90,9 +90,15 @@ def cut_text(text: str, vocabulary: str, piece_bytes: int = PIECE_BYTES) -> Iter
     size = 0
     for token in tokens:
         if len(token) > piece_bytes:
-            if held:
-                yield b"".join(held).decode(), False
-                held, size = [], 0
+            # White space at the end of a piece would be split in another way than
+            # before this run, so its pre-tokens are pieces of their own.
+            end = len(held)
+            while end and held[end - 1].decode().isspace():
+                end -= 1
+            for part in (b"".join(held[:end]), *held[end:]):
+                if part:
+                    yield part.decode(), False
+            held, size = [], 0
             for k, half in enumerate(halves(token.decode(), piece_bytes)):
                 yield half, k > 0
             continue

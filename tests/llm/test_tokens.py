@@ -58,6 +58,14 @@ def test_ids_equal_the_library_when_long_texts_are_cut(docs, vocabulary, library
     assert all(r.back == (texts[r.doc_id] or "") for r in rows)
 
 
+def test_white_space_before_a_long_run(spark, vocabulary):
+    texts = [f"abc{space}{'word' * 50} end" for space in ("\n\n", "\n", "  ", " \n\t", "!\n\n", "\u3000\u3000")] + ["\n\n" + "é" * 80]
+    coded = encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), vocabulary, piece_bytes=100)
+    tokenizer = Tokenizer.from_str(vocabulary)
+    assert {r.doc_id: r.token_ids for r in coded.collect()} == {
+        i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
 def test_pretokens_cover_the_texts(vocabulary, texts):
     known = [t or "" for t in texts]
     found = PretokenCutter(vocabulary)(pa.array(known))
