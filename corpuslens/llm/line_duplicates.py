@@ -1,9 +1,10 @@
-"""Lines that stand earlier in the corpus, but for one word at most.
+"""Lines that stand earlier in the corpus, but for one word at most in long lines.
 
 Two lines within one edited word of each other become equal when one word is deleted
 from one or both of them.  So each line emits all its variants with one word deleted,
 as hashed keys, and lines meet where keys are equal.  The place of the deleted word
 tells whether they are really one edit apart.  Of lines that meet, the earliest stays.
+Short lines only meet their exact repeats, by one key for the whole line.
 
 Most lines have no such neighbour.  An edit leaves the first or the last half of a line
 as it was, so only lines with an end that stands in another line, too, emit variants.
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from corpuslens.llm.text_arrays import mixed, ragged_positions, slices, text_bytes, word_hashes, words
 from corpuslens.session import new_run_dir
 
-# Shorter lines may well be equal by chance, and always stay.
+# Shorter lines may well be within one word of each other by chance, so that only
+# exact repeats of them count.
 MIN_WORDS = 8
 MAX_BITMAP_BITS = 1 << 30
 # Up to this number of variants that lines share are sent to all tasks, 32 MB; more are
@@ -32,17 +34,19 @@ BROADCAST_KEYS = 1 << 22
 
 _BASE = 0x9E3779B97F4A7C15
 _WHOLE = -1
+# Tells the keys of short lines from those of long ones without a word.
+_SHORT = np.uint64(0xD6E8FEB86659FD93)
 
 
 class Lines(NamedTuple):
-    doc: np.ndarray      # the text of each line that has enough words
+    doc: np.ndarray      # the text of each line that has a word
     number: np.ndarray   # its place in the text, from 0
     begin: np.ndarray    # its first word
     end: np.ndarray      # after its last word
     hashes: np.ndarray   # of all words
 
 
-def _lines(texts: pa.StringArray, min_words: int) -> Lines:
+def _lines(texts: pa.StringArray) -> Lines:
     raw, offsets = text_bytes(texts)
     starts = np.union1d(offsets[:-1][np.diff(offsets) > 0], np.flatnonzero(raw == 10) + 1)
     starts = starts[starts < len(raw)]
@@ -50,8 +54,8 @@ def _lines(texts: pa.StringArray, min_words: int) -> Lines:
     doc = np.searchsorted(offsets, starts, side="right") - 1
     before = np.append(0, np.cumsum(raw == 10))
     number = before[starts] - before[offsets[doc]]
-    long = np.flatnonzero(np.diff(found.starts) >= min_words)
-    return Lines(doc[long], number[long], found.starts[long], found.starts[long + 1], word_hashes(found))
+    some = np.flatnonzero(np.diff(found.starts))
+    return Lines(doc[some], number[some], found.starts[some], found.starts[some + 1], word_hashes(found))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -90,15 +94,26 @@ def _end_size(n: np.ndarray) -> np.ndarray:
     return 1 << (np.log2(n // 2)).astype(np.int64)
 
 
-def _keys(lines: Lines, sums: _Sums) -> tuple[np.ndarray, np.ndarray]:
+def _whole(lines: Lines, sums: _Sums, min_words: int) -> np.ndarray:
+    """The key of each whole line."""
+    own = sums.part(lines.begin, lines.begin, lines.end)
+    return np.where(lines.end - lines.begin < min_words, own ^ _SHORT, own)
+
+
+def _keys(lines: Lines, sums: _Sums, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys by which a line may have a neighbour, in one column for each: itself, and its
-    first and last words, as many as a line of as many words or of one less would take."""
-    n, own = lines.end - lines.begin, sums.part(lines.begin, lines.begin, lines.end)
-    keys = [mixed(own ^ np.uint64(1))]
-    for size in (_end_size(n), _end_size(n - 1)):
-        keys += [sums.part(lines.begin, lines.begin, lines.begin + size) ^ np.uint64(2),
-                 sums.part(lines.begin, lines.end - size, lines.end) ^ np.uint64(3)]
-    return own, np.stack(keys, axis=1)
+    first and last words, as many as a line of as many words or of one less would take.
+    Short lines have only the first, as the last array tells."""
+    n, own = lines.end - lines.begin, _whole(lines, sums, min_words)
+    keys, has = np.zeros((len(n), 5), np.uint64), np.ones((len(n), 5), bool)
+    keys[:, 0] = mixed(own ^ np.uint64(1))
+    has[:, 1:] = (n >= min_words)[:, None]
+    long = np.flatnonzero(n >= min_words)
+    n, begin, end = n[long], lines.begin[long], lines.end[long]
+    for k, size in ((1, _end_size(n)), (3, _end_size(n - 1))):
+        keys[long, k] = sums.part(begin, begin, begin + size) ^ np.uint64(2)
+        keys[long, k + 1] = sums.part(begin, end - size, end) ^ np.uint64(3)
+    return own, keys, has
 
 
 def _as_long(x: np.ndarray) -> pa.Array:
@@ -115,8 +130,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """doc_id and line of every line that stands earlier but for one word at most.
 
     Earlier is by doc_id, then place in the text.  A word can be replaced, added or left
-    out.  Lines of fewer than ``min_words`` words, and those of rows without an id, are
-    left out of account.  Rows that repeat an id are versions of one document, whose
+    out if both lines have at least ``min_words`` words; shorter lines must have the same
+    words.  Lines without a word, and those of rows without an id, are left out of
+    account.  Rows that repeat an id are versions of one document, whose
     equal places don't count against each other.
     """
     if min_words < 4:
@@ -129,10 +145,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def line_keys(ids: pa.Array, texts: pa.Array) -> pa.Array:
         out, first = [], 0
         for part in slices(texts):
-            lines = _lines(part, min_words)
-            own, keys = _keys(lines, _Sums(lines, lines.hashes))
-            each = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32),
-                                            _as_long(keys.reshape(-1)))
+            lines = _lines(part)
+            own, keys, has = _keys(lines, _Sums(lines, lines.hashes), min_words)
+            each = pa.ListArray.from_arrays(np.append(0, np.cumsum(has.sum(axis=1))).astype(np.int32),
+                                            _as_long(keys[has]))
             out.append(_lists(lines.doc, len(part), {
                 "own": _as_long(own), "place": _as_long(_places(ids, first, lines)), "keys": each}))
             first += len(part)
@@ -162,10 +178,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def variants(ids: pa.Array, texts: pa.Array) -> pa.Array:
         out, first = [], 0
         for part in slices(texts):
-            lines = _lines(part, min_words)
+            lines = _lines(part)
             sums = _Sums(lines, lines.hashes)
-            own, keys = _keys(lines, sums)
-            known = _noted(shared_keys.value, keys)
+            own, keys, has = _keys(lines, sums, min_words)
+            known = _noted(shared_keys.value, keys) & has
             here = ~known[:, 0] | _noted(places.value, _places(ids, first, lines))
             first += len(part)
             emits = np.flatnonzero(known.any(axis=1))
@@ -176,7 +192,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             word = lines.begin[of] + np.maximum(slot, 0)
             whole, columns = slot == _WHOLE, []
             for s in (sums, _Sums(lines, mixed(lines.hashes))):
-                columns.append(np.where(whole, s.part(lines.begin, lines.begin, lines.end)[of],
+                columns.append(np.where(whole, _whole(lines, s, min_words)[of],
                                         s.without(lines.begin[of], lines.end[of], word)))
             out.append(_lists(lines.doc[of], len(part), {
                 "line": _as_long(lines.number[of]), "own": _as_long(own[emits][of]), "slot": pa.array(slot),

@@ -92,8 +92,8 @@ def test_repeated_lines_equal_brute_force(spark):
         gone = set()
         for k, line in enumerate(split):
             words = line.split()
-            if len(words) >= 8:
-                if any(near(words, x) for x in seen):
+            if words:
+                if any(words == x or min(len(words), len(x)) >= 8 and near(words, x) for x in seen):
                     gone.add(k)
                 seen.append(words)
         want[i] = (None if text is None else "\n".join(x for k, x in enumerate(split) if k not in gone), sorted(gone))
@@ -103,6 +103,14 @@ def test_repeated_lines_equal_brute_force(spark):
     assert drop_repeated_lines(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_short_lines_are_dropped_only_if_equal(spark):
+    line = "Released under the MIT License."
+    texts = [f"one\n\n{line}", f"two\n\n{line}\n\n", "Released under the BSD License.\none", f"{line} a b", f"{line} a b c"]
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in drop_repeated_lines(frame(spark, texts)).collect()}
+    assert got == {0: (texts[0], []), 1: ("two\n\n\n", [2]), 2: ("Released under the BSD License.", [1]),
+                   3: (texts[3], []), 4: (texts[4], [])}
+
+
 def test_benchmark_copies_exact_and_edited(spark):
     rng = random.Random(3)
     items = [prose(rng, n) for n in (20, 40, 60)] + [None, "", "too short"]
