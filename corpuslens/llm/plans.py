@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.llm import (bpe_codec, chat_format, contamination, language_id, line_duplicates, near_duplicates,
-                            repetition, secrets_scan, token_counts, token_files)
+                            periodic_runs, prefix_trie, repetition, secrets_scan, token_counts, token_files, url_filter)
 from corpuslens.llm.pretokens import read_vocabulary
 from corpuslens.session import new_run_dir
 
@@ -20,6 +20,14 @@ from corpuslens.session import new_run_dir
 TOKEN_LIMIT = 1024
 # Words of the longest passage that may stand twice in one document.
 LONGEST_REPEAT = 50
+# Which pages are wanted, by host and beginning of the path.
+URL_RULES = (
+    url_filter.Rule("allow", "org/"),
+    url_filter.Rule("block", "example.org/es/"),
+    url_filter.Rule("block", "example.org/en/1"),
+    url_filter.Rule("allow", "com/fr/"),
+    url_filter.Rule("block", "com/de/"),
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +135,37 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole.cast("binary"), 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def conversation_prefixes(turn_lists: DataFrame) -> DataFrame:
+    """Every distinct opening of conversations (conv_id, turns), with a digest of who ends there."""
+    return prefix_trie.prefix_trie(turn_lists).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.sha2(F.array_join("ends", ",").cast("binary"), 256).alias("ends_sha256"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, by its URL.
+
+    Pages that a rule fits are the labelled examples for all others."""
+    pages = spark.read.parquet(os.path.join(data_dir, "pages.parquet")).select("page_id", "url")
+    parts = pages.select(url_filter.url_host("url").alias("host"), url_filter.url_path("url").alias("path"))
+    rule = url_filter.matching_rule("host", "path", URL_RULES)
+    model = url_filter.fit_url_model(parts.withColumn("blocked", rule["verdict"] == "block"))
+    return url_filter.judge_urls(pages, URL_RULES, model)
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of documents (doc_id, text): how many, the one that repeats most
+    often, and digests of all of them and of the text without their repeats."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs("text").alias("r")).select("doc_id", "r.*")
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    # Runs are in order of start and period, so the first one wins a tie.
+    most = F.reduce("runs", F.col("runs")[0], lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    return (found.withColumn("most", F.when(F.size("runs") > 0, most)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length DIV most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda x: F.concat(x, F.lit("\n"))), "").cast("binary"), 256)
+        .alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256")))
