@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -51,3 +51,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     path = os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written as a table under the shared folder and read back.
+
+    This cuts the lineage.  Joined to a larger table, it also lets adaptive execution
+    split a frequent key over several tasks, which it only does when both sides of a join
+    come straight from a table or a shuffle."""
+    path = new_run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
