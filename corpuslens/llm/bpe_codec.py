@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.llm.pretokens import byte_symbols, cutter, library_encoder
 from corpuslens.llm.text_arrays import ragged_positions, slices
+from corpuslens.session import stored
 
 # Texts of more bytes than this are encoded in pieces of at most this size.
 PIECE_BYTES = 32 * 1024
@@ -47,6 +48,16 @@ class TokenBytes:
     def join(self, ids: np.ndarray) -> np.ndarray:
         return self.flat[ragged_positions(self.begin[ids], self.lengths[ids])]
 
+    def texts(self, ids: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+        """The text of each list of ids; bytes that aren't valid UTF-8 read as U+FFFD."""
+        raw, ends = self.join(ids), np.append(0, np.cumsum(self.lengths[ids]))[offsets].astype(np.int32)
+        found = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(ends), pa.py_buffer(raw))
+        try:
+            found.validate(full=True)
+        except pa.ArrowInvalid:
+            found = pa.array([raw[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())
+        return found
+
     def spell(self, ids: np.ndarray) -> str:
         """The ids' bytes in the letters of the vocabulary."""
         return "".join(map(self.letter.__getitem__, self.join(ids).tolist()))
@@ -121,36 +132,40 @@ def halves(run: str, piece_bytes: int) -> Iterator[str]:
         yield from halves(run[len(run) // 2:], piece_bytes)
 
 
-def encoded(text: Column | str, vocabulary: str) -> Column:
-    """The token ids of each text, encoded as a whole."""
-    @F.arrow_udf("array<int>")
+def encoded(text: Column | str, vocabulary: str, and_decoded: bool = False) -> Column:
+    """The token ids of each text, encoded as a whole; with ``and_decoded`` a struct of
+    these ``ids`` and the ``text`` that they stand for."""
+    @F.arrow_udf("struct<ids: array<int>, text: string>" if and_decoded else "array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         cut, encoder, out = cutter(vocabulary), library_encoder(vocabulary), []
         for part in slices(texts):
             ids, offsets = encoder(cut(part))
-            out.append(pa.ListArray.from_arrays(offsets.astype(np.int32), ids))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+            listed = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+            out.append(pa.StructArray.from_arrays([listed, token_bytes(vocabulary).texts(ids, offsets)], ["ids", "text"])
+                       if and_decoded else listed)
+        kind = pa.list_(pa.int32())
+        return pa.concat_arrays(out) if out else pa.array([], pa.struct([("ids", kind), ("text", pa.string())]) if and_decoded else kind)
 
     return encode(text)
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids",
-                 piece_bytes: int = PIECE_BYTES) -> DataFrame:
+                 piece_bytes: int = PIECE_BYTES, decoded: str | None = None) -> DataFrame:
     """All rows of ``docs`` with the token ids of their texts in the column ``ids``.
 
     The ids are those of the tokenizers library without begin or end tokens; a special
     token spelled out in a text becomes its id, as is the library's default.  A null or
     empty text has an empty list.  Other columns stay, but for one named ``ids``, which
-    is replaced.  Repeated rows stay repeated.
+    is replaced.  Repeated rows stay repeated.  ``decoded`` names a column for the texts
+    that the ids stand for, made along with them.
     """
-    kept = [c for c in docs.columns if c != ids]
-    docs = docs.select(F.struct(*map(_quoted, kept)).alias("row"), _quoted(text).alias("text"))
-    is_long = F.coalesce(F.octet_length("text") > piece_bytes, F.lit(False))
-    short = docs.where(~is_long).select("row", encoded("text", vocabulary).alias("ids"))
-
-    pieces_type = "array<struct<piece:int,part:string,continues:boolean>>"
+    kept = [c for c in docs.columns if c not in (ids, decoded)]
+    docs = docs.select(F.struct(*map(_quoted, kept)).alias("row"))
+    is_long = F.coalesce(F.octet_length(F.col("row")[text]) > piece_bytes, F.lit(False))
+    coded = encoded(F.col("row")[text], vocabulary, decoded is not None)
+    short = docs.where(~is_long).select("row", coded.alias("ids"))
 
-    @F.arrow_udf(pieces_type)
+    @F.arrow_udf("array<struct<piece:int,part:string,continues:boolean>>")
     def cut(texts: pa.Array) -> pa.Array:
         return pa.array([[{"piece": i, "part": part, "continues": more} for i, (part, more)
                           in enumerate(cut_text(t, vocabulary, piece_bytes))]
@@ -158,10 +173,10 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
                         pa.list_(pa.struct([("piece", pa.int32()), ("part", pa.string()),
                                             ("continues", pa.bool_())])))
 
-    # The number stands for the row, as no column need be a key; it is the same again
-    # when a lost task is repeated.
-    numbered = docs.where(is_long).withColumn("number", F.monotonically_increasing_id())
-    pieces = (numbered.select("number", F.explode(cut("text")).alias("p")).select("number", "p.*")
+    # The number stands for the row, as no column need be a key.  It depends on how rows
+    # are dealt to tasks, so it is given once, in a table that both uses of it read.
+    numbered = stored(docs.where(is_long).withColumn("number", F.monotonically_increasing_id()), "long-texts")
+    pieces = (numbered.select("number", F.explode(cut(F.col("row")[text])).alias("p")).select("number", "p.*")
               .repartition("number", "piece")
               .select("number", "piece", "continues", encoded("part", vocabulary).alias("ids")))
 
@@ -177,13 +192,18 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
                 runs[-1].append(part)
             else:
                 runs.append([part])
-        return pd.DataFrame({"number": pieces["number"].iloc[:1],
-                             "ids": [np.concatenate([join_run(r, encode) for r in runs])]})
+        whole = np.concatenate([join_run(r, encode) for r in runs])
+        found = {"number": pieces["number"].iloc[:1], "ids": [whole]}
+        if decoded is not None:
+            found["text"] = table.texts(whole, np.array([0, len(whole)])).to_pylist()
+        return pd.DataFrame(found)
 
-    whole = pieces.groupBy("number").applyInPandas(assemble, "number bigint, ids array<int>")
-    long = numbered.drop("text").join(whole, "number").select("row", "ids")
-    return short.unionByName(long).select(
-        *[F.col("row")[c].alias(c) for c in kept], F.col("ids").alias(ids))
+    whole = pieces.groupBy("number").applyInPandas(
+        assemble, "number bigint, ids array<int>" + (", text string" if decoded is not None else ""))
+    whole = whole.select("number", (F.struct("ids", "text") if decoded is not None else F.col("ids")).alias("ids"))
+    every = short.unionByName(numbered.join(whole, "number").select("row", "ids"))
+    added = [F.col("ids").alias(ids)] if decoded is None else [F.col("ids.ids").alias(ids), F.col("ids.text").alias(decoded)]
+    return every.select(*[F.col("row")[c].alias(c) for c in kept], *added)
 
 
 def _quoted(name: str) -> Column:
@@ -197,13 +217,7 @@ def decode_ids(ids: Column | str, vocabulary: str) -> Column:
     """
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        table, out = token_bytes(vocabulary), []
-        for row in lists:
-            some = row.values
-            out.append("" if some is None or not len(some)
-                       else table.join(some.to_numpy(zero_copy_only=False)).tobytes().decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+        return token_bytes(vocabulary).texts(lists.flatten().to_numpy(zero_copy_only=False),
+                                             lists.offsets.to_numpy() - lists.offsets[0].as_py())
 
     return decode(ids)
-
-

@@ -45,13 +45,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of ids and text."""
-    vocabulary = read_vocabulary(spark)
     docs = documents(spark, data_dir).select("doc_id", "text")
-    coded = bpe_codec.encode_texts(docs, vocabulary).select("doc_id", "token_ids")
+    coded = bpe_codec.encode_texts(docs, read_vocabulary(spark), decoded="back")
     return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe_codec.decode_ids("token_ids", vocabulary).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("back").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

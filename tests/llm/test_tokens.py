@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpuslens.llm.bpe_codec import decode_ids, encode_texts
@@ -58,6 +59,19 @@ def test_ids_equal_the_library_when_long_texts_are_cut(docs, vocabulary, library
     assert all(r.back == (texts[r.doc_id] or "") for r in rows)
 
 
+def test_ids_of_long_texts_after_a_shuffle(spark, vocabulary):
+    """A grouping deals rows to tasks in another way each time that it runs."""
+    docs = spark.range(1500).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *[F.lit(f"word {i}") for i in range(20)], "id").alias("text"),
+                                    F.repeat(F.col("id").cast("string"), 200).alias("wide"))
+    shuffled = docs.repartition(40).groupBy("doc_id").agg(F.first("text").alias("text"), F.first("wide").alias("wide"))
+    rows = encode_texts(shuffled, vocabulary, piece_bytes=100, decoded="back").collect()
+    assert len(rows) == 1500
+    tokenizer = Tokenizer.from_str(vocabulary)
+    for r in rows:
+        assert r.text.endswith(f" {r.doc_id}") and r.wide == str(r.doc_id) * 200 and r.back == r.text
+        assert r.token_ids == tokenizer.encode(r.text, add_special_tokens=False).ids
+
+
 def test_white_space_before_a_long_run(spark, vocabulary):
     texts = [f"abc{space}{'word' * 50} end" for space in ("\n\n", "\n", "  ", " \n\t", "!\n\n", "\u3000\u3000")] + ["\n\n" + "é" * 80]
     coded = encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), vocabulary, piece_bytes=100)
