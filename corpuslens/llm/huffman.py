@@ -58,34 +58,50 @@ class HuffmanCode:
         symbols[:len(found)] = found
         return symbols, self.lengths[symbols].astype(np.int64)
 
-    def encode(self, ids: np.ndarray, every: int) -> tuple[bytes, np.ndarray]:
-        """The ids' codes as bytes, and the bit offset of every ``every``-th id."""
+    def encode(self, ids: np.ndarray, sizes: np.ndarray, every: int) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """The codes of several lists of ids, each from a whole byte on.
+
+        ``sizes`` has the number of ids of each list.  Returns all codes, the bytes that each
+        list takes, and the bit of its list at which every ``every``-th id of it begins.
+        """
         if not len(ids):
-            return b"", np.zeros(0, np.int64)
+            return b"", np.zeros(len(sizes), np.int64), np.zeros(0, np.int64)
         lengths = self.lengths[ids].astype(np.int64)
         ends = np.cumsum(lengths)
-        begin = ends - lengths
+        last = np.cumsum(sizes)
+        until = np.append(0, ends)[last]
+        n_bytes = (np.diff(until, prepend=0) + 7) // 8
+        first_bit = 8 * (np.cumsum(n_bytes) - n_bytes)
+        begin = ends - lengths + np.repeat(first_bit - np.append(0, until[:-1]), sizes)
         word = begin >> 5
         # Each code lies in the 64 bits from the 32-bit word in which it begins.
         shifted = self.codes[ids] << (64 - lengths - (begin & 31)).astype(np.uint64)
         first = np.flatnonzero(np.diff(word, prepend=-1))
         both = np.bitwise_or.reduceat(shifted, first)
-        out = np.zeros(int(ends[-1] >> 5) + 2, np.uint32)
+        out = np.zeros(int(begin[-1] >> 5) + 2, np.uint32)
         out[word[first]] |= (both >> np.uint64(32)).astype(np.uint32)
         out[word[first] + 1] |= both.astype(np.uint32)
-        return out.astype(">u4").tobytes()[:int(ends[-1] + 7) // 8], begin[::every]
+        own = np.arange(len(ids)) - np.repeat(last - sizes, sizes)
+        marks = np.flatnonzero(own % every == 0)
+        return (out.astype(">u4").tobytes()[:int(n_bytes.sum())], n_bytes,
+                begin[marks] - np.repeat(first_bit, -(-np.asarray(sizes) // every)))
 
-    def decode(self, payload: bytes, checkpoints: np.ndarray, every: int, n: int) -> np.ndarray:
-        """The n ids of a payload, decoded from all its checkpoints at once."""
-        if not n:
+    def decode(self, payload: bytes, checkpoints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The ids that begin at each checkpoint, a bit of the payload: so many as ``sizes``
+        has for it.  All checkpoints are decoded at once."""
+        if not len(checkpoints):
             return np.zeros(0, np.int32)
         symbols, lengths = self.table
         raw = np.frombuffer(payload + bytes(8), np.uint8).astype(np.uint32)
         windows = raw[:-3] << 24 | raw[1:-2] << 16 | raw[2:-1] << 8 | raw[3:]
-        at, end = np.array(checkpoints, np.int64), len(payload) * 8
-        out = np.zeros((min(every, n), len(at)), np.int32)
-        for step in out:
-            ahead = (windows[at >> 3] << (at & 7).astype(np.uint32)) >> np.uint32(32 - self.bits)
-            step[:] = symbols[ahead]
-            at = np.minimum(at + lengths[ahead], end)
-        return out.T.reshape(-1)[:n]
+        # Longest first, so that those still being decoded are the first ones.
+        order = np.argsort(-sizes, kind="stable")
+        at, left = checkpoints[order], np.searchsorted(-sizes[order], -np.arange(sizes.max()))
+        place = (np.cumsum(sizes) - sizes)[order]
+        out = np.zeros(int(sizes.sum()), np.int32)
+        for step, n in enumerate(left):
+            now = at[:n]
+            ahead = (windows[now >> 3] << (now & 7).astype(np.uint32)) >> np.uint32(32 - self.bits)
+            out[place[:n] + step] = symbols[ahead]
+            now += lengths[ahead]
+        return out

@@ -5,7 +5,10 @@ A folder of token files holds
 * ``codes``: the code length of every id, from the counts of the whole corpus;
 * ``blocks``: one row per block, files and rows in order of document id.  A block
   holds whole documents, their ids in canonical Huffman codes, and the bit offset
-  of every 512th id, from which decoding can begin.  No block needs another.
+  of every 512th id of each document, from which decoding can begin.  No block needs
+  another.
+
+Documents are coded before they are sorted, so that codes and not ids are shuffled.
 
 Both are Parquet, so Spark commits them whole or not at all when executors are lost,
 and they can lie in any store that Spark reaches.
@@ -31,6 +34,7 @@ MAX_BITS = 18
 CHECKPOINT_IDS = 512
 BLOCK_IDS = 1 << 18
 
+CODED_TYPE = "struct<n: bigint, checkpoints: array<int>, codes: binary>"
 BLOCK_SCHEMA = ("part int, block int, first_id bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
                 "checkpoints array<bigint>, payload binary")
 
@@ -71,11 +75,12 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, doc_id: str =
     written, shorter ones first.  An empty table gives files without documents.
     """
     spark = docs.sparkSession
-    staged = f"{new_run_dir(spark, 'token-ids')}/ids"
+    root = new_run_dir(spark, "token-ids")
+    staged = f"{root}/ids"
     (docs.select(F.col(doc_id).cast("long").alias("doc_id"), packed_ids(text, vocabulary, end_id).alias("ids"))
      .write.option("compression", "zstd").parquet(staged))
-    coded = spark.read.parquet(staged)
-    counts = (coded.select("ids").mapInArrow(_count_ids, "id bigint, n bigint")
+    ids = spark.read.parquet(staged)
+    counts = (ids.select("ids").mapInArrow(_count_ids, "id bigint, n bigint")
               .groupBy("id").agg(F.sum("n").alias("n")).toPandas())  # a row for each id of the vocabulary at most
     total = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     total[counts["id"]] = counts["n"]
@@ -83,21 +88,38 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, doc_id: str =
     (spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1)
      .write.parquet(f"{path}/codes"))
 
+    @F.arrow_udf(CODED_TYPE)
+    def coded(lists: pa.Array) -> pa.Array:
+        """Number of ids, checkpoints after the first, and codes of each document."""
+        lists = lists.cast(pa.binary())
+        offsets = np.frombuffer(lists.buffers()[1], np.int32, len(lists) + 1, lists.offset * 4)
+        ids = np.frombuffer(lists.buffers()[2], "<u4", (offsets[-1] - offsets[0]) // 4, offsets[0])
+        sizes = np.diff(offsets).astype(np.int64) // 4
+        payload, n_bytes, checkpoints = _code(lengths.tobytes()).encode(ids, sizes, CHECKPOINT_IDS)
+        marks = np.append(0, np.cumsum(-(-sizes // CHECKPOINT_IDS)))
+        later = np.delete(checkpoints, marks[:-1])
+        return pa.StructArray.from_arrays([
+            pa.array(sizes), pa.ListArray.from_arrays((marks - np.arange(len(marks))).astype(np.int32), pa.array(later, pa.int32())),
+            pa.Array.from_buffers(pa.binary(), len(lists), [
+                None, pa.py_buffer(np.append(0, np.cumsum(n_bytes)).astype(np.int32)), pa.py_buffer(payload)])],
+            ["n", "checkpoints", "codes"])
+
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, part = HuffmanCode(lengths), TaskContext.get().partitionId()
-        held: list[tuple[int | None, np.ndarray]] = []
+        part = TaskContext.get().partitionId()
+        held: list[tuple[int | None, int, np.ndarray, bytes]] = []
         size = done = number = 0
 
         def block() -> pa.RecordBatch:
-            payload, checkpoints = code.encode(np.concatenate([x for _, x in held]), CHECKPOINT_IDS)
-            row = {"part": part, "block": number, "first_id": done, "doc_ids": [i for i, _ in held],
-                   "doc_lengths": [len(x) for _, x in held], "checkpoints": checkpoints, "payload": payload}
+            first_bit = 8 * np.append(0, np.cumsum([len(codes) for *_, codes in held]))
+            row = {"part": part, "block": number, "first_id": done, "doc_ids": [x[0] for x in held],
+                   "doc_lengths": [x[1] for x in held], "payload": b"".join(codes for *_, codes in held),
+                   "checkpoints": np.concatenate([np.append(0, x[2]) + bit for x, bit in zip(held, first_bit)])}
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK_ARROW)
 
         for batch in batches:
-            for key, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                held.append((key, np.frombuffer(ids.as_buffer(), "<u4")))
-                size += len(held[-1][1])
+            for key, n, marks, codes in zip(*(batch.column(c) for c in ("doc_id", "n", "checkpoints", "codes"))):
+                held.append((key.as_py(), n.as_py(), marks.values.to_numpy(), codes.as_py()))
+                size += held[-1][1]
                 if size >= BLOCK_IDS:
                     yield block()
                     done, number, size = done + size, number + 1, 0
@@ -105,11 +127,15 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, doc_id: str =
         if held:
             yield block()
 
-    (coded.withColumn("tie", F.xxhash64("ids")).withColumn("size", F.octet_length("ids"))
-     .repartitionByRange("doc_id", "size", "tie").sortWithinPartitions("doc_id", "size", "tie")
-     .select("doc_id", "ids").mapInArrow(to_blocks, BLOCK_SCHEMA)
-     .write.parquet(f"{path}/blocks"))
+    # Sorting by range reads its input twice, so the codes are a table, too.
+    ready = f"{root}/codes"
+    (ids.select("doc_id", coded("ids").alias("c")).select("doc_id", "c.*").write.option("compression", "none").parquet(ready))
     _remove(spark, staged)
+    (spark.read.parquet(ready).withColumn("tie", F.xxhash64("codes"))
+     .repartitionByRange("doc_id", "n", "tie").sortWithinPartitions("doc_id", "n", "tie")
+     .select("doc_id", "n", "checkpoints", "codes").mapInArrow(to_blocks, BLOCK_SCHEMA)
+     .write.parquet(f"{path}/blocks"))
+    _remove(spark, ready)
 
 
 _BLOCK_ARROW = pa.schema([
@@ -140,7 +166,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 sizes = np.array(row["doc_lengths"], np.int64)
-                ids = code.decode(row["payload"], row["checkpoints"], CHECKPOINT_IDS, int(sizes.sum()))
+                # Every checkpoint but a document's last has CHECKPOINT_IDS ids after it.
+                marks = -(-sizes // CHECKPOINT_IDS)
+                after = np.full(int(marks.sum()), CHECKPOINT_IDS)
+                after[np.cumsum(marks) - 1] = sizes - (marks - 1) * CHECKPOINT_IDS
+                ids = code.decode(row["payload"], np.array(row["checkpoints"], np.int64), after)
                 ends = np.append(0, np.cumsum(sizes))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(sizes), row["part"], np.int32)), pa.array(row["doc_ids"], pa.int64()),

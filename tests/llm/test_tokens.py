@@ -95,9 +95,15 @@ def test_huffman_round_trip(n, bits):
     lengths = code_lengths(counts, bits)
     assert lengths.max() <= bits and (0.5 ** lengths.astype(float)).sum() <= 1
     code, ids = HuffmanCode(lengths), rng.integers(0, n, 1000)
-    for some in (ids, ids[:7], ids[:0]):
-        payload, checkpoints = code.encode(some, 64)
-        assert code.decode(payload, checkpoints, 64, len(some)).tolist() == some.tolist()
+    for sizes in ([1000], [1, 64, 65, 128, 742], [7], []):
+        sizes = np.array(sizes, np.int64)
+        some = ids[:sizes.sum()]
+        payload, n_bytes, checkpoints = code.encode(some, sizes, 64)
+        assert len(payload) == n_bytes.sum()
+        first_bit = 8 * (np.cumsum(n_bytes) - n_bytes)
+        at = checkpoints + np.repeat(first_bit, -(-sizes // 64))
+        after = np.array([min(64, n - k) for n in sizes for k in range(0, n, 64)], np.int64)
+        assert code.decode(payload, at, after).tolist() == some.tolist()
 
 
 def test_files_hold_all_documents_in_order(spark, docs, vocabulary, library_ids):
