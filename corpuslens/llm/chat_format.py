@@ -54,21 +54,31 @@ def branches(messages: DataFrame) -> DataFrame:
     each last reply to its root.
 
     Every step joins the ways found so far with jumps of twice the reach, so a way of n
-    messages takes log2(n) steps.  A message whose parent is missing is a root.
+    messages takes log2(n) steps.  A message whose parent is missing is a root.  Where
+    messages answer each other in a circle, the one with the smallest number is a root.
     """
     shared_dir(messages.sparkSession)
-    jumps = messages.where("parent IS NOT NULL").select("tree", "message", F.col("parent").alias("to")).checkpoint()
+    jumps = (messages.where("parent IS NOT NULL")
+             .select("tree", "message", F.col("parent").alias("to"), F.least("message", "parent").alias("least")).checkpoint())
     answered = jumps.select("tree", F.col("to").alias("message")).distinct()
     ways = (messages.select("tree", "message").distinct().join(answered, ["tree", "message"], "left_anti")
             .select("tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("long").alias("distance")))
-    reach = 1
-    while not jumps.isEmpty():
+    reach, before, n = 1, None, jumps.count()
+    while n:
+        if n == before and reach >= n:
+            # Every step ends some ways unless all that are left lead into circles.  Their
+            # jumps end in a circle and have been all the way round it.
+            roots = jumps.select("tree", F.col("to").alias("message")).distinct().join(jumps, ["tree", "message"])
+            roots = roots.where("message = least").select("tree", "message", F.lit(True).alias("root"))
+            cut = messages.join(roots, ["tree", "message"], "left").withColumn("parent", F.when(F.col("root").isNull(), F.col("parent")))
+            return branches(cut.drop("root").checkpoint())
         further = (ways.join(jumps, ["tree", "message"])
                    .select("tree", "leaf", F.col("to").alias("message"), (F.col("distance") + reach).alias("distance")))
         ways = ways.union(further).checkpoint()
-        onward = jumps.select("tree", F.col("message").alias("to"), F.col("to").alias("end"))
-        jumps = jumps.join(onward, ["tree", "to"]).select("tree", "message", F.col("end").alias("to")).checkpoint()
-        reach *= 2
+        onward = jumps.select("tree", F.col("message").alias("to"), F.col("to").alias("end"), F.col("least").alias("further"))
+        jumps = (jumps.join(onward, ["tree", "to"])
+                 .select("tree", "message", F.col("end").alias("to"), F.least("least", "further").alias("least")).checkpoint())
+        reach, before, n = 2 * reach, n, jumps.count()
     return ways
 
 
@@ -79,10 +89,13 @@ def format_trees(messages: DataFrame, best: int | None = None) -> DataFrame:
     text and score.  The result has tree, leaf, rank (1 for the branch of the highest mean
     score, then the smallest leaf), formatted, and loss_mask: start and length, in code
     points, of each assistant text in it.  Null texts, roles and scores count as empty and
-    0.  A null tree is a tree like any other.
+    0.  A null tree is a tree like any other.  Of rows that repeat a message, the one that
+    sorts first by parent, role, text and score counts.
     """
     rows = messages.select(F.struct("tree").alias("tree"), "message", "parent", F.coalesce("role", F.lit("")).alias("role"),
                            F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
+    rows = (rows.groupBy("tree", "message").agg(F.min(F.struct("parent", "role", "text", "score")).alias("first"))
+            .select("tree", "message", "first.*"))
     ways = branches(rows.select("tree", "message", "parent")).join(rows.drop("parent"), ["tree", "message"])
     # The role ends its line, so it has none itself.
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(" "))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.llm.text_arrays import mixed, ragged_positions, slices, text_bytes, word_hashes, words
-from corpuslens.session import new_run_dir
+from corpuslens.session import new_run_dir, stored
 
 # Shorter lines may well be within one word of each other by chance, so that only
 # exact repeats of them count.
@@ -203,7 +203,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
      .write.parquet(f"{root}/variants"))
     found = spark.read.parquet(f"{root}/variants")
     whole = found.where(F.col("slot") == _WHOLE).select("key", "check", F.struct("doc_id", "line").alias("at"))
-    firsts = whole.groupBy("key", "check").agg(F.min("at").alias("first"))
+    # Read from a table, it leaves adaptive execution free to split a common line.
+    firsts = stored(whole.groupBy("key", "check").agg(F.min("at").alias("first")), "first-lines")
     repeated = whole.join(firsts, ["key", "check"]).where("first < at").select("at")
 
     # Few variants are those of two lines; only these are looked at further.
@@ -266,9 +267,11 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
              .agg(F.sort_array(F.collect_set(F.col("line").cast("int"))).alias("lines")))
     columns = [c for c in docs.columns if c != dropped]
     rows = docs.select(F.struct(*columns).alias("row"), F.col(doc_id).cast("long").alias("doc_id"))
-    old = F.col("row")[text]
-    kept = F.array_join(F.filter(F.split(old, "\n", -1), lambda x, i: ~F.array_contains("lines", i)), "\n")
-    new = F.when(F.col("lines").isNull(), old).otherwise(kept)
-    return rows.join(lines, "doc_id", "left").select(
+    rows = (rows.join(lines, "doc_id", "left")
+            .withColumn("parts", F.when(F.col("lines").isNotNull(), F.split(F.col("row")[text], "\n", -1))))
+    left = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "lines")
+    new = (F.when(F.col("lines").isNull(), F.col("row")[text])
+           .otherwise(F.array_join(F.transform(left, lambda i: F.col("parts")[i]), "\n")))
+    return rows.select(
         *[(new if c == text else F.col("row")[c]).alias(c) for c in columns],
         F.coalesce("lines", F.array().cast("array<int>")).alias(dropped))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpuslens.llm.text_arrays import lower_ascii, mixed, slices, text_bytes, window_hashes, word_hashes, words
-from corpuslens.session import new_run_dir
+from corpuslens.session import new_run_dir, stored
 
 SHINGLE_WORDS = 5
 # At a similarity of 0.85 a pair shares none of 30 bands of 6 minima in one of 10^6
@@ -144,9 +144,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{root}/{step}")
 
     def pointed(pairs: DataFrame) -> DataFrame:
-        """(u, v) as (v, smallest neighbour of u, or u itself)."""
-        least = pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        return pairs.join(least, "u")
+        """(u, v) as (v, smallest neighbour of u, or u itself).
+
+        Read from a table, the latter leaves adaptive execution free to split a node of
+        many neighbours."""
+        return pairs.join(stored(pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "least-neighbours"), "u")
 
     edges = written(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
     while not _only_stars(edges):
@@ -184,21 +186,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     root = new_run_dir(spark, "near-duplicates")
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
+    def kept(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    signed = stored(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"), "signed")
+    signed = kept(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"), "signed")
     linkable = signed.where("n > 0 AND doc_id IS NOT NULL")
     # One node for each set: the smallest id that has it.  An id may have several sets.
     nodes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
-    sketches = stored(
+    sketches = kept(
         linkable.join(nodes.withColumnRenamed("node", "doc_id"), ["doc_id", "set_a", "set_b"], "left_semi")
         .dropDuplicates(["doc_id", "set_a", "set_b"]).select(F.col("doc_id").alias("node"), "n", "bands", "bits", "odd"), "nodes")
 
     members = sketches.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared.drop("n"), "bucket"), "buckets")
+    shared = kept(members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1"), "shared-buckets")
+    members = kept(members.join(shared.drop("n"), "bucket"), "buckets")
 
     def similar(x: str, y: str) -> Column:
         """Whether sizes, signatures and bins let two nodes be near copies."""
@@ -212,10 +214,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
         wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
         if wanted.count() <= BROADCAST_IDS:
             wanted = F.broadcast(wanted)
-        sets = stored(docs.join(wanted, "doc_id", "left_semi")
+        sets = kept(docs.join(wanted, "doc_id", "left_semi")
                       .select(F.col("doc_id").alias("node"), shingles("text").alias("set")), f"{name}-sets")
         common = F.size(F.array_intersect("set_a", "set_b"))
-        return stored(
+        return kept(
             pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
             .join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .select("a", "b", common.alias("i"), (F.size("set_a") + F.size("set_b") - common).alias("u"))
@@ -228,7 +230,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
              .join(known.alias("y"), F.col("p.b") == F.col("y.node")).where(similar("x", "y"))
              .select("a", "b", different_bits("x.bits", "y.bits", BANDS * ROWS).alias("different")))
     best = stars.groupBy("b").agg(F.min(F.struct("different", "a")).alias("best")).select("best.a", "b")
-    links = confirmed(stored(best, "first-pairs"), "first-links")
+    links = confirmed(kept(best, "first-pairs"), "first-links")
     # Different texts of one id belong together, too.
     versions = linkable.groupBy("doc_id").agg(F.min("set_a").alias("lo"), F.max("set_a").alias("hi")).where("lo < hi")
     versions = (linkable.join(versions.select("doc_id"), "doc_id", "left_semi").join(nodes, ["set_a", "set_b"])
@@ -240,11 +242,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
               .join(component.select(F.col("u").alias("node"), F.col("v").alias("part")), "node", "left")
               .withColumn("part", F.coalesce("part", "node")))
     mixed_up = placed.groupBy("bucket").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
-    placed = stored(placed.join(mixed_up.select("bucket"), "bucket", "left_semi").join(known, "node"), "mixed-buckets")
+    placed = kept(placed.join(mixed_up.select("bucket"), "bucket", "left_semi").join(known, "node"), "mixed-buckets")
     x, y = placed.alias("x"), placed.alias("y")
     across = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") < F.col("y.part")) & similar("x", "y"))
               .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    more = confirmed(stored(across, "second-pairs"), "second-links")
+    more = confirmed(kept(across, "second-pairs"), "second-links")
     if not more.isEmpty():
         component = connected_components(component.union(more))
 
@@ -254,7 +256,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
              .where("k > 1 OR v IS NOT NULL")
              .select("set_a", "set_b", F.coalesce("v", "node").alias("v")))
     # Read from a table, it leaves adaptive execution free to split a large group of copies.
-    moved = stored(moved, "moved")
+    moved = kept(moved, "moved")
     return (signed.join(moved, ["set_a", "set_b"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("v", "doc_id")).alias("component_id"))

@@ -33,6 +33,18 @@ def test_long_conversations_and_repeated_turns(spark):
     assert got[1][3] == [("user", "a"), ("user", "a")]
 
 
+def test_messages_in_a_circle_and_repeated_messages(spark):
+    """Tree 1 is a circle of three messages with a reply to one; tree 2 a message that answers
+    itself; tree 3 has a message twice, and tree 4 a long way into a circle of two."""
+    rows = [(1, 2, 4, "user", "b", 0.0), (1, 3, 2, "user", "c", 0.0), (1, 4, 3, "user", "d", 0.0), (1, 9, 3, "user", "reply", 0.0),
+            (2, 5, 5, "user", "self", 0.0), (3, 1, None, "user", "once", 0.0), (3, 1, None, "user", "once", 0.0)]
+    rows += [(4, i, i - 1 if i > 1 else 2, "user", str(i), 0.0) for i in range(1, 20)]
+    got = read(format_trees(spark.createDataFrame(rows, MESSAGES)))
+    assert [(tree, leaf, [text for _, text in turns]) for tree, leaf, _, turns, _ in got] == [
+        (1, 4, ["b", "c", "d"]), (1, 9, ["b", "c", "reply"]), (2, 5, ["self"]), (3, 1, ["once"]),
+        (4, 19, [str(i) for i in range(1, 20)])]
+
+
 def test_plan_has_no_python(spark):
     turns = spark.createDataFrame([(1, 0, "user", "a")], "conv_id bigint, turn bigint, role string, text string")
     plan = format_trees(turns_as_messages(turns))._jdf.queryExecution().toString()
