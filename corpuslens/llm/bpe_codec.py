@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.llm.pretokens import byte_symbols, cutter, library_encoder
-from corpuslens.llm.text_arrays import ragged_positions, slices
+from corpuslens.llm.text_arrays import joined, ragged_positions, slices
 from corpuslens.session import stored
 
 # Texts of more bytes than this are encoded in pieces of at most this size.
@@ -137,14 +137,18 @@ def encoded(text: Column | str, vocabulary: str, and_decoded: bool = False) -> C
     these ``ids`` and the ``text`` that they stand for."""
     @F.arrow_udf("struct<ids: array<int>, text: string>" if and_decoded else "array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        cut, encoder, out = cutter(vocabulary), library_encoder(vocabulary), []
+        cut, encoder, all_ids, sizes, decoded = cutter(vocabulary), library_encoder(vocabulary), [], [[0]], []
         for part in slices(texts):
             ids, offsets = encoder(cut(part))
-            listed = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-            out.append(pa.StructArray.from_arrays([listed, token_bytes(vocabulary).texts(ids, offsets)], ["ids", "text"])
-                       if and_decoded else listed)
-        kind = pa.list_(pa.int32())
-        return pa.concat_arrays(out) if out else pa.array([], pa.struct([("ids", kind), ("text", pa.string())]) if and_decoded else kind)
+            all_ids.append(ids)
+            sizes.append(np.diff(offsets))
+            if and_decoded:
+                decoded.append(token_bytes(vocabulary).texts(ids, offsets))
+        ids = pa.array(joined(all_ids, np.int32))
+        listed = pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), ids)
+        if not and_decoded:
+            return listed
+        return pa.StructArray.from_arrays([listed, pa.concat_arrays([pa.array([], pa.string()), *decoded])], ["ids", "text"])
 
     return encode(text)
 

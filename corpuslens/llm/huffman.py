@@ -6,6 +6,8 @@ from functools import cached_property
 
 import numpy as np
 
+from corpuslens.llm.text_arrays import ragged_positions
+
 
 def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
     """Bits of each symbol's code, 0 for a symbol that never occurs.
@@ -51,12 +53,12 @@ class HuffmanCode:
         self.span = span
 
     @cached_property
-    def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """Symbol and code length for every possible next ``bits`` bits."""
+    def table(self) -> np.ndarray:
+        """32 times the symbol plus the code length, for every possible next ``bits`` bits."""
         symbols = np.zeros(1 << self.bits, np.int32)
         found = np.repeat(self.order, self.span.astype(np.int64))
         symbols[:len(found)] = found
-        return symbols, self.lengths[symbols].astype(np.int64)
+        return symbols << 5 | self.lengths[symbols]
 
     def encode(self, ids: np.ndarray, sizes: np.ndarray, every: int) -> tuple[bytes, np.ndarray, np.ndarray]:
         """The codes of several lists of ids, each from a whole byte on.
@@ -81,17 +83,16 @@ class HuffmanCode:
         out = np.zeros(int(begin[-1] >> 5) + 2, np.uint32)
         out[word[first]] |= (both >> np.uint64(32)).astype(np.uint32)
         out[word[first] + 1] |= both.astype(np.uint32)
-        own = np.arange(len(ids)) - np.repeat(last - sizes, sizes)
-        marks = np.flatnonzero(own % every == 0)
-        return (out.astype(">u4").tobytes()[:int(n_bytes.sum())], n_bytes,
-                begin[marks] - np.repeat(first_bit, -(-np.asarray(sizes) // every)))
+        n_marks = -(-np.asarray(sizes) // every)
+        marks = np.repeat(last - sizes, n_marks) + every * ragged_positions(np.zeros_like(n_marks), n_marks)
+        return out.astype(">u4").tobytes()[:int(n_bytes.sum())], n_bytes, begin[marks] - np.repeat(first_bit, n_marks)
 
     def decode(self, payload: bytes, checkpoints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The ids that begin at each checkpoint, a bit of the payload: so many as ``sizes``
         has for it.  All checkpoints are decoded at once."""
         if not len(checkpoints):
             return np.zeros(0, np.int32)
-        symbols, lengths = self.table
+        table = self.table
         raw = np.frombuffer(payload + bytes(8), np.uint8).astype(np.uint32)
         windows = raw[:-3] << 24 | raw[1:-2] << 16 | raw[2:-1] << 8 | raw[3:]
         # Longest first, so that those still being decoded are the first ones.
@@ -102,6 +103,7 @@ class HuffmanCode:
         for step, n in enumerate(left):
             now = at[:n]
             ahead = (windows[now >> 3] << (now & 7).astype(np.uint32)) >> np.uint32(32 - self.bits)
-            out[place[:n] + step] = symbols[ahead]
-            now += lengths[ahead]
+            found = table[ahead]
+            out[place[:n] + step] = found >> 5
+            now += found & 31
         return out

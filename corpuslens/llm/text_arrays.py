@@ -102,3 +102,14 @@ def ragged_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     shift = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
     return np.arange(total, dtype=np.int64) + shift
+
+
+def joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    """The arrays end to end.  ``parts`` is emptied on the way, so that they and the result
+    don't take memory at the same time."""
+    out, at = np.empty(sum(map(len, parts)), kind), 0
+    for i, part in enumerate(parts):
+        out[at:at + len(part)] = part
+        at += len(part)
+        parts[i] = part[:0].copy()
+    return out

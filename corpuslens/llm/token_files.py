@@ -5,7 +5,7 @@ A folder of token files holds
 * ``codes``: the code length of every id, from the counts of the whole corpus;
 * ``blocks``: one row per block, files and rows in order of document id.  A block
   holds whole documents, their ids in canonical Huffman codes, and the bit offset
-  of every 512th id of each document, from which decoding can begin.  No block needs
+  of every 128th id of each document, from which decoding can begin.  No block needs
   another.
 
 Documents are coded before they are sorted, so that codes and not ids are shuffled.
@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from corpuslens.llm.huffman import HuffmanCode, code_lengths
 from corpuslens.llm.pretokens import cutter, library_encoder
-from corpuslens.llm.text_arrays import slices
+from corpuslens.llm.text_arrays import SLICE_BYTES, joined, slices
 from corpuslens.session import new_run_dir
 
 MAX_BITS = 18
-CHECKPOINT_IDS = 512
+CHECKPOINT_IDS = 128
 BLOCK_IDS = 1 << 18
 
 CODED_TYPE = "struct<n: bigint, checkpoints: array<int>, codes: binary>"
@@ -44,14 +44,14 @@ def packed_ids(text: Column | str, vocabulary: str, end_id: int) -> Column:
     of a null or empty text just ``end_id``."""
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
-        cut, encoder, out = cutter(vocabulary), library_encoder(vocabulary), []
+        cut, encoder, all_ids, sizes = cutter(vocabulary), library_encoder(vocabulary), [], [[0]]
         for part in slices(texts):
             ids, offsets = encoder(cut(part))
-            ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
-            ends = 4 * (offsets + np.arange(len(offsets)))
-            out.append(pa.Array.from_buffers(pa.binary(), len(part), [
-                None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)]))
-        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
+            all_ids.append(np.insert(ids, offsets[1:], end_id))
+            sizes.append(np.diff(offsets) + 1)
+        ends = 4 * np.cumsum(np.concatenate(sizes))
+        return pa.Array.from_buffers(pa.binary(), len(texts), [
+            None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(joined(all_ids, "<u4"))])
 
     return pack(text)
 
@@ -93,16 +93,24 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, doc_id: str =
         """Number of ids, checkpoints after the first, and codes of each document."""
         lists = lists.cast(pa.binary())
         offsets = np.frombuffer(lists.buffers()[1], np.int32, len(lists) + 1, lists.offset * 4)
-        ids = np.frombuffer(lists.buffers()[2], "<u4", (offsets[-1] - offsets[0]) // 4, offsets[0])
-        sizes = np.diff(offsets).astype(np.int64) // 4
-        payload, n_bytes, checkpoints = _code(lengths.tobytes()).encode(ids, sizes, CHECKPOINT_IDS)
-        marks = np.append(0, np.cumsum(-(-sizes // CHECKPOINT_IDS)))
-        later = np.delete(checkpoints, marks[:-1])
-        return pa.StructArray.from_arrays([
-            pa.array(sizes), pa.ListArray.from_arrays((marks - np.arange(len(marks))).astype(np.int32), pa.array(later, pa.int32())),
-            pa.Array.from_buffers(pa.binary(), len(lists), [
-                None, pa.py_buffer(np.append(0, np.cumsum(n_bytes)).astype(np.int32)), pa.py_buffer(payload)])],
-            ["n", "checkpoints", "codes"])
+        out, first, code = [], 0, _code(lengths.tobytes())
+        while first < len(lists):
+            # Some documents at a time, as the work takes many times the memory of their ids.
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1)
+            begin, end = offsets[first], offsets[last]
+            ids = np.frombuffer(lists.buffers()[2], "<u4", (end - begin) // 4, begin)
+            sizes = np.diff(offsets[first:last + 1]).astype(np.int64) // 4
+            payload, n_bytes, checkpoints = code.encode(ids, sizes, CHECKPOINT_IDS)
+            marks = np.append(0, np.cumsum(-(-sizes // CHECKPOINT_IDS)))
+            later = pa.array(np.delete(checkpoints, marks[:-1]), pa.int32())
+            out.append(pa.StructArray.from_arrays([
+                pa.array(sizes), pa.ListArray.from_arrays((marks - np.arange(len(marks))).astype(np.int32), later),
+                pa.Array.from_buffers(pa.binary(), last - first, [
+                    None, pa.py_buffer(np.append(0, np.cumsum(n_bytes)).astype(np.int32)), pa.py_buffer(payload)])],
+                ["n", "checkpoints", "codes"]))
+            first = last
+        return pa.concat_arrays(out) if out else pa.array([], pa.struct([
+            ("n", pa.int64()), ("checkpoints", pa.list_(pa.int32())), ("codes", pa.binary())]))
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
