@@ -59,8 +59,11 @@ def packed_ids(text: Column | str, vocabulary: str, end_id: int) -> Column:
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0).to_pylist():
-            counts = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+        lists = batch.column(0)
+        offsets = np.frombuffer(lists.buffers()[1], np.int32, len(lists) + 1, lists.offset * 4)
+        for begin in range(offsets[0], offsets[-1], SLICE_BYTES):
+            size = min(SLICE_BYTES, offsets[-1] - begin) // 4
+            counts = np.bincount(np.frombuffer(lists.buffers()[2], "<u4", size, begin), minlength=len(total))
             counts[:len(total)] += total
             total = counts
     used = np.flatnonzero(total)
