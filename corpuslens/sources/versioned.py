@@ -48,6 +48,14 @@ class VersionedTable:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(path)
 
+    def read_all(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All versions together, for tables whose every version adds rows.  Of a number
+        that was written again, the newest folder counts."""
+        paths = {number: path for number, _, path in self._versions()}
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths.values())
+
     def write(self, df: DataFrame, number: int | None = None) -> str:
         """Write ``df`` as version ``number`` (default: one above the newest)."""
         if number is None:

@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.sources.tables import CORPUS_LINES_SCHEMA, latest_copies
+from corpuslens.operators import sentiment as S
+from corpuslens.sources.tables import CORPUS_LINES_SCHEMA, latest_copies, listed_file_ids
 from corpuslens.sources.versioned import VersionedTable
 from corpuslens.streaming import incremental as I
 
@@ -125,3 +126,27 @@ def stream_hourly_deliveries(spark: SparkSession, stream: DataFrame, root: str)
     return (t.read(spark, HOURLY_SCHEMA).groupBy("hour_start")
             .agg(F.sum("n").cast("long").alias("n_rows"),
                  F.count(F.lit(1)).cast("long").alias("n_files")))
+
+
+LABELS_SCHEMA = "file_id bigint, line_no bigint, loaded_at timestamp, labels array<string>"
+
+
+def stream_sentence_sentiment(spark: SparkSession, stream: DataFrame, files: DataFrame, lexicon: DataFrame,
+                              root: str) -> DataFrame:
+    """Keep the sentence labels of every current line; returns file_id, line_no, labels.
+
+    A batch labels its own lines and adds them to the table with their delivery time, so
+    its cost doesn't grow with what came before.  Of a line that was delivered again, the
+    labels of the latest copy count, whichever arrived first.
+    """
+    table = VersionedTable(os.path.join(root, "state", "labels"))
+    keys = ["file_id", "line_no", "loaded_at"]
+
+    def handle(batch, batch_id):
+        lines = latest_copies(batch.join(listed_file_ids(files), "file_id", "left_semi"))
+        table.write(S.sentence_labels(lines, lexicon, keys=keys), batch_id)
+
+    run_stream(stream, handle, os.path.join(root, "checkpoint"))
+    latest = F.max(F.struct("loaded_at", "labels")).alias("latest")
+    return (table.read_all(spark, LABELS_SCHEMA).groupBy("file_id", "line_no").agg(latest)
+            .select("file_id", "line_no", "latest.labels"))
