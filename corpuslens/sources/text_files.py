@@ -61,6 +61,39 @@ def read_lines(spark: SparkSession, paths, line_sep: str | None = None) -> DataF
                     .alias("line_no"), "line"))
 
 
+def write_lines(lines: DataFrame, path: str, parts: int | None = None) -> None:
+    """Write file_id, line_no, line as text, a folder for each file under ``path``.
+
+    Lines are dealt to tasks by their order, so a long file is written in several parts,
+    whose names sort in the order of its lines.
+    """
+    order = ["file_id", "line_no"]
+    dealt = lines.repartitionByRange(*([parts] if parts else []), *order)
+    (dealt.sortWithinPartitions(*order).select("file_id", "line")
+     .write.partitionBy("file_id").option("lineSep", "\n").text(path))
+
+
+def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """file_id, line_no, line of files that write_lines() wrote, numbered from 0 in each file.
+
+    Lines are numbered within each split and moved by the lines of the splits before it,
+    so neither a file nor the list of files has to fit in one task.
+    """
+    from pyspark.sql import Window
+
+    split = ["file_id", "part", "start"]
+    raw = (spark.read.option("lineSep", "\n").text(path)
+           .select(F.col("file_id").cast("long").alias("file_id"), F.col("_metadata.file_name").alias("part"),
+                   F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"),
+                   F.col("value").alias("line")))
+    sizes = raw.groupBy(*split).agg(F.count(F.lit(1)).alias("n"))
+    so_far = Window.partitionBy("file_id").orderBy("part", "start")
+    before = sizes.select(*split, (F.sum("n").over(so_far) - F.col("n")).alias("before"))
+    number = F.row_number().over(Window.partitionBy(*split).orderBy("at"))
+    return (raw.withColumn("number", number).join(before, split)
+            .select("file_id", (F.col("before") + F.col("number") - 1).cast("long").alias("line_no"), "line"))
+
+
 def union_inputs(inputs: list[DataFrame]) -> DataFrame:
     """Append line inputs in order, duplicates kept, tagging each with input_no."""
     out = None
