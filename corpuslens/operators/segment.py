@@ -37,7 +37,12 @@ def with_start_line(cur: DataFrame, marker: str = BOOK_MARKER) -> DataFrame:
     marker belong to a preamble book that opens at the file's first line.
     Input must carry file_id, chunk, line_no, line.
     """
-    x = flag_book_starts(cur, marker)
+    return with_last_start(flag_book_starts(cur, marker))
+
+
+def with_last_start(x: DataFrame) -> DataFrame:
+    """Add ``start_line``: the last line up to each line that has ``is_start``, or else
+    the file's first line."""
     run = Window.partitionBy("file_id", "chunk").orderBy("line_no").rowsBetween(_UNB, 0)
     x = x.withColumn("_local", F.max(F.when(F.col("is_start"), F.col("line_no"))).over(run))
     summary = x.groupBy("file_id", "chunk").agg(

@@ -48,10 +48,10 @@ class VersionedTable:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(path)
 
-    def read_all(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All versions together, for tables whose every version adds rows.  Of a number
-        that was written again, the newest folder counts."""
-        paths = {number: path for number, _, path in self._versions()}
+    def read_all(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
+        """All versions together (or those below ``before``), for tables whose every version
+        adds rows.  Of a number that was written again, the newest folder counts."""
+        paths = {number: path for number, _, path in self._versions() if before is None or number < before}
         if not paths:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*paths.values())

@@ -1,7 +1,7 @@
 """Incremental and streaming maintenance of the corpus tables.
 
-Each batch of delivered lines is merged into a versioned current-lines table;
-derived tables are then updated from what the batch changed.  A batch with
-number n reads the versions below n and writes version n, so replaying a
-batch after a restart gives the same tables and never applies it twice.
+Each batch of delivered lines is added to a log of lines; derived tables are
+then extended by what the batch changed.  A batch with number n reads the
+versions below n and writes version n, so replaying a batch after a restart
+gives the same tables and never applies it twice.
 """

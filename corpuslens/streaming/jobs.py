@@ -41,7 +41,7 @@ def stream_book_assembly(spark: SparkSession, stream: DataFrame, files: DataFram
         I.update_books(spark, state, files, batch, batch_id)
 
     run_stream(stream, handle, os.path.join(root, "checkpoint"))
-    return state.books.read(spark, I.BOOKS_SCHEMA)
+    return I.current_books(spark, state.root)
 
 
 def stream_corpus_statistics(spark: SparkSession, stream: DataFrame, files: DataFrame,
@@ -68,7 +68,7 @@ def stream_word_frequencies(spark: SparkSession, stream: DataFrame, files: DataF
         I.update_word_counts(spark, state, files, batch, batch_id)
 
     run_stream(stream, handle, os.path.join(root, "checkpoint"))
-    return state.words.read(spark, I.WORD_COUNTS_SCHEMA)
+    return I.summed(state.words.read_all(spark, I.WORD_COUNTS_SCHEMA), "word")
 
 
 FILE_COUNTS_SCHEMA = ("file_id bigint, n_rows bigint, n_lines bigint, n_null bigint, "
@@ -77,34 +77,26 @@ FILE_COUNTS_SCHEMA = ("file_id bigint, n_rows bigint, n_lines bigint, n_null big
 
 def stream_file_line_counts(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Per file seen: delivered rows, distinct lines, lines whose latest copy is
-    null, and the last delivery time.  Only files touched by a batch are
-    recounted."""
+    null, and the last delivery time.  A batch adds what it changes in each count."""
     state = I.CorpusState(os.path.join(root, "state"))
-    rows_t = VersionedTable(os.path.join(root, "state", "rows"))
 
     def handle(batch, batch_id):
-        _, new_lines, winners, _ = I.apply_lines(spark, state, batch, batch_id)
-        delta = batch.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"),
-                                            F.max("loaded_at").alias("last_loaded_at"))
-        prev_rows = rows_t.read(spark, "file_id bigint, n_rows bigint, last_loaded_at timestamp",
-                                before=batch_id)
-        rows = (prev_rows.unionByName(delta).groupBy("file_id")
-                .agg(F.sum("n_rows").cast("long").alias("n_rows"),
-                     F.max("last_loaded_at").alias("last_loaded_at")))
-        rows_t.write(rows, batch_id)
-        touched = batch.select("file_id").distinct()
-        per_line = (new_lines.join(touched, "file_id", "left_semi").groupBy("file_id")
-                    .agg(F.count(F.lit(1)).cast("long").alias("n_lines"),
-                         F.count(F.when(F.col("line").isNull(), 1)).cast("long").alias("n_null")))
-        rows_now = rows_t.read(spark, "file_id bigint, n_rows bigint, last_loaded_at timestamp",
-                               before=batch_id + 1)
-        fresh = (per_line.join(rows_now, "file_id")
-                 .select("file_id", "n_rows", "n_lines", "n_null", "last_loaded_at"))
-        prev = state.result.read(spark, FILE_COUNTS_SCHEMA, before=batch_id)
-        state.result.write(prev.join(touched, "file_id", "left_anti").unionByName(fresh), batch_id)
+        changed = I.changed_lines(I.add_lines(spark, state, batch, batch_id), batch_id)
+        none, never = F.lit(0), F.lit(None).cast("timestamp")
+        counts = (batch.select("file_id", F.lit(1).alias("n_rows"), none.alias("n_lines"), none.alias("n_null"), "loaded_at")
+                  .unionByName(changed.select("file_id", none.alias("n_rows"), F.col("n").alias("n_lines"),
+                                              F.when(F.col("line").isNull(), F.col("n")).otherwise(0).alias("n_null"),
+                                              never.alias("loaded_at"))))
+        state.result.write(_file_counts(counts.withColumnRenamed("loaded_at", "last_loaded_at")), batch_id)
 
     run_stream(stream, handle, os.path.join(root, "checkpoint"))
-    return state.result.read(spark, FILE_COUNTS_SCHEMA)
+    return _file_counts(state.result.read_all(spark, FILE_COUNTS_SCHEMA))
+
+
+def _file_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("file_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("n_rows", "n_lines", "n_null")],
+        F.max("last_loaded_at").alias("last_loaded_at"))
 
 
 HOURLY_SCHEMA = "hour_start timestamp, file_id bigint, n bigint"
@@ -116,14 +108,12 @@ def stream_hourly_deliveries(spark: SparkSession, stream: DataFrame, root: str)
     t = VersionedTable(os.path.join(root, "state", "hour_file"))
 
     def handle(batch, batch_id):
-        delta = (batch.groupBy(F.expr("timestamp_seconds(unix_seconds(loaded_at) div 3600 * 3600)").alias("hour_start"), "file_id")
-                 .agg(F.count(F.lit(1)).alias("n")))
-        prev = t.read(spark, HOURLY_SCHEMA, before=batch_id)
-        t.write(prev.unionByName(delta).groupBy("hour_start", "file_id")
-                .agg(F.sum("n").cast("long").alias("n")), batch_id)
+        hour = F.expr("timestamp_seconds(unix_seconds(loaded_at) div 3600 * 3600)").alias("hour_start")
+        t.write(batch.groupBy(hour, "file_id").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
     run_stream(stream, handle, os.path.join(root, "checkpoint"))
-    return (t.read(spark, HOURLY_SCHEMA).groupBy("hour_start")
+    return (t.read_all(spark, HOURLY_SCHEMA).groupBy("hour_start", "file_id").agg(F.sum("n").alias("n"))
+            .groupBy("hour_start")
             .agg(F.sum("n").cast("long").alias("n_rows"),
                  F.count(F.lit(1)).cast("long").alias("n_files")))
 
