@@ -7,7 +7,10 @@
 3. Pairs whose signatures agree well are confirmed on their full sets, best pair of
    each node first, and connected components join what is linked.
 4. Buckets that still hold nodes of different components are searched again for links
-   between those components, so that no candidate pair goes untested.
+   between those components, so that no candidate pair goes untested.  Nodes of large
+   buckets, such as pages from one template, meet at their rarest shingles instead: two
+   sets that are similar enough share one of those, too, and pages that have only the
+   template in common don't.
 """
 
 from __future__ import annotations
@@ -35,6 +38,10 @@ MOST_DIFFERENT = 38
 # Shingles are dealt to so many bins, and a node keeps whether each holds an odd number.
 # Two nodes differ in no more bins than they have shingles that the other lacks.
 BINS = 512
+# Nodes of a bucket with more than this many are paired by their rare shingles.
+LARGE_BUCKET = 200
+# So many of the most frequent shingles are told from rare ones, 16 MB in every task.
+FREQUENT_SHINGLES = 1 << 20
 # Ids up to this number are sent to all tasks, 32 MB; more are joined by shuffling.
 BROADCAST_IDS = 1 << 22
 
@@ -125,6 +132,45 @@ def shingles(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
 
 
+def frequent_shingles(texts: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of several texts, sorted by hash, and in how many texts each is."""
+    counts = (texts.select(F.explode(shingles(text)).alias("shingle")).groupBy("shingle").count().where("count > 1")
+              .orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES).toPandas())
+    keys = counts["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], counts["count"].to_numpy(np.int64)[order]
+
+
+def rare_shingles(text: Column | str, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> Column:
+    """So many of a text's rarest shingles that any text at least this similar has one of them
+    among its own.
+
+    That holds for every fixed order of shingles: sets of n and m shingles have at least
+    percent/100 * max(n, m) in common, so they can't miss each other by more than the rest.
+    How well ``frequent`` covers the texts changes only how many texts meet.
+    """
+    known, counts = frequent
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def rare(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in slices(texts):
+            key, starts = shingle_sets(part)
+            n = np.diff(starts)
+            count = np.zeros(len(key), np.int64)
+            if len(known):
+                place = np.minimum(np.searchsorted(known, key), len(known) - 1)
+                count = np.where(known[place] == key, counts[place], 0)
+            doc = np.repeat(np.arange(len(part)), n)
+            key = key[np.lexsort((key, count, doc))]
+            taken = np.where(n > 0, n + (-percent * n) // 100 + 1, 0)
+            picked = np.arange(len(key)) - starts[:-1][doc] < taken[doc]
+            out.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(taken)).astype(np.int32), key[picked].view(np.int64)))
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
+
+    return rare(text)
+
+
 def different_bits(left: str, right: str, n_bits: int) -> Column:
     """In how many of their bits two arrays of 64-bit words differ."""
     words = [F.bit_count(F.col(left)[k].bitwiseXOR(F.col(right)[k])) for k in range(-(-n_bits // 64))]
@@ -241,11 +287,25 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
     placed = (members.select("bucket", "node")
               .join(component.select(F.col("u").alias("node"), F.col("v").alias("part")), "node", "left")
               .withColumn("part", F.coalesce("part", "node")))
-    mixed_up = placed.groupBy("bucket").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
-    placed = kept(placed.join(mixed_up.select("bucket"), "bucket", "left_semi").join(known, "node"), "mixed-buckets")
-    x, y = placed.alias("x"), placed.alias("y")
-    across = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") < F.col("y.part")) & similar("x", "y"))
-              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+    mixed_up = (placed.groupBy("bucket").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count("*").alias("size"))
+                .where("lo < hi").select("bucket", "size"))
+    placed = kept(placed.join(mixed_up, "bucket"), "mixed-buckets")
+    meetings = placed.where(F.col("size") <= LARGE_BUCKET).select("bucket", "node", "part")
+    crowd = kept(placed.where(F.col("size") > LARGE_BUCKET).select("node", "part").distinct(), "crowd")
+    if not crowd.isEmpty():
+        texts = docs.join(crowd.withColumnRenamed("node", "doc_id"), "doc_id")
+        rare = rare_shingles("text", frequent_shingles(texts), percent)
+        meetings = meetings.union(texts.select(F.explode(rare), F.col("doc_id"), "part").distinct())
+    meetings = kept(meetings, "meetings")
+    # Components are paired before their nodes, so that nodes of one component never are.
+    parts = meetings.select("bucket", "part").distinct()
+    parts = kept(parts.select("bucket", F.col("part").alias("part_a"))
+                 .join(parts.select("bucket", F.col("part").alias("part_b")), "bucket").where("part_a < part_b"), "part-pairs")
+    met = (parts.join(meetings.select("bucket", F.col("part").alias("part_a"), F.col("node").alias("a")), ["bucket", "part_a"])
+           .join(meetings.select("bucket", F.col("part").alias("part_b"), F.col("node").alias("b")), ["bucket", "part_b"])
+           .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    across = (met.alias("p").join(known.alias("x"), F.col("p.a") == F.col("x.node"))
+              .join(known.alias("y"), F.col("p.b") == F.col("y.node")).where(similar("x", "y")).select("a", "b").distinct())
     more = confirmed(kept(across, "second-pairs"), "second-links")
     if not more.isEmpty():
         component = connected_components(component.union(more))

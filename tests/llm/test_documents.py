@@ -9,7 +9,8 @@ import numpy as np
 from corpuslens.llm.contamination import benchmark_copies
 from corpuslens.llm.language_id import fit_language_filter, language
 from corpuslens.llm.line_duplicates import drop_repeated_lines
-from corpuslens.llm.near_duplicates import connected_components, near_duplicates
+from corpuslens.llm import near_duplicates as near_duplicates_module
+from corpuslens.llm.near_duplicates import connected_components, frequent_shingles, near_duplicates, rare_shingles
 from corpuslens.llm.repetition import longest_repeats, repetition
 from corpuslens.llm.secrets_scan import all_spans, learn_formats, secret_spans
 from corpuslens.llm.format_grammar import FormatAutomaton
@@ -187,3 +188,23 @@ def test_automaton_merges_states():
     examples = ["".join(rng.choices("0123456789abcdef", k=20)) for _ in range(200)]
     automaton = FormatAutomaton(examples)
     assert automaton.accepts("00ff11aa22bb33cc44dd") and not automaton.accepts("hello-world-1234")
+
+
+def test_pages_of_one_template_meet_only_if_they_share_more(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "LARGE_BUCKET", 8)
+    rng = random.Random(9)
+    template = prose(rng, 160)
+    # Every page has a similarity of about 0.7 with every other; a few have a near copy.
+    texts = [template + " " + prose(rng, 34) for _ in range(60)]
+    texts += [edited(rng, t, 1) for t in texts[:12:3]] + [prose(rng, 190)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    pairs = {(a, b) for a, b in combinations(range(len(texts)), 2)
+             if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert pairs == {(0, 60), (3, 61), (6, 62), (9, 63)}
+    docs = frame(spark, texts)
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == {i: i for i in range(len(texts))} | {b: a for a, b in pairs}
+
+    rare = docs.select("doc_id", rare_shingles("text", frequent_shingles(docs), 85).alias("rare")).collect()
+    meet = {(x.doc_id, y.doc_id) for x, y in combinations(rare, 2) if set(x.rare) & set(y.rare)}
+    assert pairs <= meet and len(meet) < 2 * len(texts)
