@@ -98,5 +98,7 @@ class FormatAutomaton:
             state = self.next[state][c]
         return total / max(1, len(text))
 
-    def accepts(self, text: str) -> bool:
-        return self.bits(text) <= self.limit
+    def accepts(self, text: str, other: FormatAutomaton | None = None) -> bool:
+        """Whether the text is as likely as most examples were, and likelier than in the other format."""
+        bits = self.bits(text)
+        return bits <= self.limit and (other is None or bits < other.bits(text))

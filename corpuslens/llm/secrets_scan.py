@@ -1,13 +1,18 @@
 """Secrets in texts: by their context or prefix, and by a format learned from those.
 
 What the patterns find are labelled credentials.  From a sample of each kind an
-automaton is inferred, and every other run of credential characters in any text is
-scored by how likely its format is under these automata.
+automaton is inferred, and one more from a sample of all other runs of credential
+characters, most of which are long words.  Every such run in any text is then scored: it is
+a secret if its format is likely under the automaton of a kind, and less likely as an
+ordinary run.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from heapq import nsmallest
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,8 +30,9 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
 LEARNED = "format"
-# Runs that may be credentials: long, with a letter and a digit.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+ORDINARY = "ordinary"
+# Runs of the characters that credentials consist of, as long as the shortest known kind.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % min(least for _, _, least in PATTERNS.values()))
 # Examples of each kind from which its automaton is inferred, and how few are too few.
 MAX_EXAMPLES, LEAST_EXAMPLES = 400, 20
 
@@ -41,34 +47,60 @@ def known_spans(text: str) -> list[tuple[int, int, str, str]]:
     return sorted(out)
 
 
+def other_runs(text: str, found: list[tuple[int, int, str, str]]) -> Iterator[re.Match]:
+    """Candidates that overlap nothing of what the patterns found."""
+    taken = sorted((start, end) for start, _, end, _, _ in found)
+    k = last = 0
+    for m in CANDIDATE.finditer(text):
+        while k < len(taken) and taken[k][0] < m.end():
+            last = max(last, taken[k][1])
+            k += 1
+        if m.start() >= last:
+            yield m
+
+
 def all_spans(text: str, formats: dict[str, FormatAutomaton]) -> list[dict]:
+    """Known spans, and runs that look like one of the formats and not like an ordinary run."""
     found = known_spans(text)
-    taken = [(start, end) for start, _, end, _, _ in found]
-    for m in CANDIDATE.finditer(text) if formats else ():
-        run = m[0]
-        if run.isalpha() or not (any(map(str.isdigit, run)) and any(map(str.isalpha, run))):
-            continue
-        if all(m.end() <= a or m.start() >= b for a, b in taken) and any(f.accepts(run) for f in formats.values()):
-            found.append((m.start(), len(PATTERNS), m.end(), LEARNED, run))
-    return [{"kind": kind, "start": start, "end": end} for start, _, end, kind, _ in sorted(found)]
+    ordinary = formats.get(ORDINARY)
+    secret = [f for kind, f in formats.items() if kind != ORDINARY]
+    learned = [(m.start(), len(PATTERNS), m.end(), LEARNED, m[0]) for m in (other_runs(text, found) if secret else ())
+               if any(f.accepts(m[0], ordinary) for f in secret)]
+    return [{"kind": kind, "start": start, "end": end} for start, _, end, kind, _ in sorted(found + learned)]
+
+
+def _picked(values: set[str]) -> list[str]:
+    return nsmallest(MAX_EXAMPLES, values, key=lambda v: (crc32(v.encode()), v))
 
 
 def learn_formats(docs: DataFrame, text: str = "text") -> dict[str, FormatAutomaton]:
-    """An automaton for each kind of credential that the texts have enough examples of.
+    """An automaton for each kind of credential that the texts have enough examples of, and
+    one for ordinary runs.
 
-    The examples are at most MAX_EXAMPLES different ones of each kind, picked by hash.
+    The examples are at most MAX_EXAMPLES different ones of each kind, picked by hash from
+    all texts.
     """
-    @F.arrow_udf("array<struct<kind: string, value: string>>")
-    def labelled(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"kind": kind, "value": value} for *_, kind, value in known_spans(t or "")]
-                         for t in texts.to_pylist()], pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The smallest hashes of all texts are among the smallest of each task.
+        best: dict[str, set[str]] = {}
+        for batch in batches:
+            for t in batch.column(0).to_pylist():
+                found = known_spans(t or "")
+                for *_, kind, value in found:
+                    best.setdefault(kind, set()).add(value)
+                best.setdefault(ORDINARY, set()).update(m[0] for m in other_runs(t or "", found))
+                for kind, values in best.items():
+                    if len(values) > 20 * MAX_EXAMPLES:
+                        best[kind] = set(_picked(values))
+        rows = [(kind, value) for kind, values in best.items() for value in _picked(values)]
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in (0, 1)], ["kind", "value"])
 
     path = f"{new_run_dir(docs.sparkSession, 'credentials')}/examples"
-    docs.select(F.explode(labelled(text)).alias("x")).select("x.*").write.parquet(path)
-    examples, out = docs.sparkSession.read.parquet(path), {}
-    for kind in PATTERNS:
-        picked = (examples.where(F.col("kind") == kind).select("value").distinct()
-                  .orderBy(F.xxhash64("value"), "value").limit(MAX_EXAMPLES).toPandas()["value"].tolist())
+    docs.select(text).mapInArrow(examples, "kind string, value string").distinct().write.parquet(path)
+    found, out = docs.sparkSession.read.parquet(path), {}
+    for kind in (*PATTERNS, ORDINARY):
+        picked = (found.where(F.col("kind") == kind).select("value")
+                  .orderBy(F.crc32(F.col("value").cast("binary")), "value").limit(MAX_EXAMPLES).toPandas()["value"].tolist())
         if len(picked) >= LEAST_EXAMPLES:
             out[kind] = FormatAutomaton(picked)
     return out

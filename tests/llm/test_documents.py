@@ -183,6 +183,28 @@ def test_learned_format_finds_secrets_without_context(spark):
     assert learn_formats(docs.limit(0)) == {}
 
 
+def test_unlabelled_secrets_among_long_words(spark):
+    """Of credentials without context at least nine in ten are found, and no ordinary word is.
+
+    All credentials are made up for the test."""
+    rng = random.Random(12)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=12)) + "-" + "".join(rng.choices("0123456789", k=6))
+    word = lambda: "".join(rng.choices(("tion", "er", "st", "an", "Li", "keit", "o"), k=rng.randint(5, 12)))
+    labelled = [f"{word()} secret: {key()} {word()}" for _ in range(150)]
+    plain = [f"{word()} {key()} {word()}" for _ in range(100)]
+    words = [" ".join(word() for _ in range(20)) + " page-2024-of-the-archive" for _ in range(100)]
+    docs = frame(spark, labelled + plain + words)
+    got = {r.doc_id: [r.text[s.start:s.end] for s in r.s if s.kind == "format"]
+           for r in docs.select("doc_id", "text", secret_spans("text", learn_formats(docs)).alias("s")).collect()}
+    found = sum(got[i] == [plain[i - 150].split()[1]] for i in range(150, 250))
+    assert found >= 90 and sum(map(len, got.values())) == found
+
+
+def test_very_long_text_is_scanned_to_its_end():
+    text = "word " * 400_000 + "token=abcdefghijkl"
+    assert [(s["start"], s["end"]) for s in all_spans(text, {})] == [(2_000_000, len(text))]
+
+
 def test_automaton_merges_states():
     rng = random.Random(7)
     examples = ["".join(rng.choices("0123456789abcdef", k=20)) for _ in range(200)]
