@@ -64,3 +64,17 @@ def test_pipeline_equals_annotate_and_finish(spark):
     (row,) = got.where("text_id = 1").collect()
     assert row.finished_spell == ["the", "books", ".", "the", "end"] and row.finished_lemmas == ["the", "book", ".", "the", "end"]
     assert row.finished_pos[0] == "DT" and row.finished_sentence == ["The books.", "Thee end"]
+
+
+def test_tokens_stay_with_their_text(spark, without_broadcasts):
+    """Neither annotated texts nor token tables come from token rows that were shuffled."""
+    known, lemmas, tagger = lexicons(spark)
+    lines = spark.createDataFrame([(1, 0, 0, "The books. Thee"), (1, 0, 1, None), (2, 0, 0, "")],
+                                  "file_id long, chunk long, line_no long, line string")
+    plan = lambda frame: frame._jdf.queryExecution().executedPlan().toString()
+    annotated = P.annotate(lines, ["file_id", "line_no"], known, lemmas, tagger, text_col="line", part=A.LINE_PARTS)
+    assert "posexplode" not in plan(annotated) and annotated.count() == 3
+    tokens = A.annotate_tokens(lines, A.stem)
+    assert "posexplode" not in plan(tokens).split("FlatMapCoGroupsInArrow", 1)[1]
+    assert [(r.token_no, r.token, r.stem) for r in tokens.orderBy("token_no").collect()] == [
+        (0, "The", "the"), (1, "books", "book"), (2, ".", "."), (3, "Thee", "thee")]
