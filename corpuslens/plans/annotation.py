@@ -69,21 +69,20 @@ def tokenize(spark, data_dir):
 def correct_spelling(spark, data_dir):
     """file_id, line_no, token_no, token, corrected."""
     known = _known(spark, data_dir)
-    return (A.per_word(A.tokenize(_lines(spark, data_dir)),
-                       lambda w: A.correct_words(w, known))
+    return (A.annotate_tokens(_lines(spark, data_dir), lambda w: A.correct_words(w, known))
             .select(*KEYS, "token_no", "token", "corrected"))
 
 
 def lemmatize(spark, data_dir):
     """file_id, line_no, token_no, token, lemma."""
     lemmas = _lemmas(spark, data_dir)
-    return (A.per_word(A.tokenize(_lines(spark, data_dir)), lambda w: A.lemmatize(w, lemmas))
+    return (A.annotate_tokens(_lines(spark, data_dir), lambda w: A.lemmatize(w, lemmas))
             .select(*KEYS, "token_no", "token", "lemma"))
 
 
 def stem(spark, data_dir):
     """file_id, line_no, token_no, token, stem."""
-    return (A.per_word(A.tokenize(_lines(spark, data_dir)), A.stem)
+    return (A.annotate_tokens(_lines(spark, data_dir), A.stem)
             .select(*KEYS, "token_no", "token", "stem"))
 
 
@@ -95,7 +94,7 @@ def fit_pos_tagger(spark, data_dir):
 def tag_pos(spark, data_dir):
     """file_id, line_no, token_no, token, tag."""
     tagger = _tagger(spark, data_dir)
-    return (A.per_word(A.tokenize(_lines(spark, data_dir)), lambda w: A.tag_pos(w, tagger))
+    return (A.annotate_tokens(_lines(spark, data_dir), lambda w: A.tag_pos(w, tagger))
             .select(*KEYS, "token_no", "token", "tag"))
 
 
