@@ -22,16 +22,18 @@ def word_counts(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def word_frequencies(words: DataFrame) -> DataFrame:
-    """word, n, n_lines, n_files.
+def word_frequencies(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """word, n, n_lines, n_files of current lines.
 
-    Counted in three partial-aggregated steps (per line, per file, per word)
-    so that no frequent word gathers its raw occurrences in one task.
+    A line's words are sorted, so that the last of equal ones counts the line, and no
+    table of the words of each line is needed.  Counted per file and then per word, so that no
+    frequent word gathers its raw occurrences in one task.
     """
-    per_line = words.groupBy("file_id", "chunk", "line_no", "word").agg(
-        F.count(F.lit(1)).alias("n"))
-    per_file = per_line.groupBy("word", "file_id").agg(F.sum("n").alias("n"),
-                                                      F.count(F.lit(1)).alias("n_lines"))
+    words = lines.select("file_id", F.sort_array(word_array(F.col(text_col))).alias("words"))
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
+    last = F.when(F.col("word") == F.col("next"), 0).otherwise(1)
+    per_file = (words.select("file_id", F.inline(pairs).alias("word", "next")).groupBy("word", "file_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(last).alias("n_lines")))
     return per_file.groupBy("word").agg(F.sum("n").cast("long").alias("n"),
                                         F.sum("n_lines").cast("long").alias("n_lines"),
                                         F.count(F.lit(1)).cast("long").alias("n_files"))

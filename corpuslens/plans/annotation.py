@@ -142,7 +142,7 @@ def annotation_chain(spark, data_dir):
 # Vocabulary --------------------------------------------------------------------
 
 def word_frequencies(spark, data_dir):
-    return V.word_frequencies(_words(spark, data_dir))
+    return V.word_frequencies(_lines(spark, data_dir))
 
 
 def top_words(spark, data_dir, k: int = V.TOP_WORDS):

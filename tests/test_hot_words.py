@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from corpuslens.operators import vocab as V
 from corpuslens.operators import annotate as A
 from corpuslens.operators import pipeline_stages as P
 
@@ -78,3 +79,9 @@ def test_tokens_stay_with_their_text(spark, without_broadcasts):
     assert "posexplode" not in plan(tokens).split("FlatMapCoGroupsInArrow", 1)[1]
     assert [(r.token_no, r.token, r.stem) for r in tokens.orderBy("token_no").collect()] == [
         (0, "The", "the"), (1, "books", "book"), (2, ".", "."), (3, "Thee", "thee")]
+
+
+def test_word_frequencies_keep_no_table_of_each_lines_words(spark):
+    lines = spark.createDataFrame([(1, "b a b c b"), (1, "a"), (2, "A, b"), (2, None), (3, "")], "file_id long, line string")
+    counted = V.word_frequencies(lines)
+    assert {tuple(r) for r in counted.collect()} == {("a", 3, 3, 2), ("b", 4, 2, 2), ("c", 1, 1, 1)}
