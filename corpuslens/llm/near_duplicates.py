@@ -9,8 +9,8 @@
 4. Buckets that still hold nodes of different components are searched again for links
    between those components, so that no candidate pair goes untested.  Nodes of large
    buckets, such as pages from one template, meet at their rarest shingles instead: two
-   sets that are similar enough share one of those, too, and pages that have only the
-   template in common don't.
+   sets that are similar enough share one of those, too.  Pages that have only the template
+   in common don't, or share none before so many others that too few are left.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ MOST_DIFFERENT = 38
 # Two nodes differ in no more bins than they have shingles that the other lacks.
 BINS = 512
 # Nodes of a bucket with more than this many are paired by their rare shingles.
-LARGE_BUCKET = 200
+LARGE_BUCKET = 20
 # So many of the most frequent shingles are told from rare ones, 16 MB in every task.
 FREQUENT_SHINGLES = 1 << 20
 # Ids up to this number are sent to all tasks, 32 MB; more are joined by shuffling.
@@ -142,16 +142,34 @@ def frequent_shingles(texts: DataFrame, text: str = "text") -> tuple[np.ndarray,
 
 
 def rare_shingles(text: Column | str, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> Column:
-    """So many of a text's rarest shingles that any text at least this similar has one of them
-    among its own.
+    """So many of a text's rarest shingles, the rarest first, that any text at least this similar
+    has one of them among its own.
 
     That holds for every fixed order of shingles: sets of n and m shingles have at least
     percent/100 * max(n, m) in common, so they can't miss each other by more than the rest.
     How well ``frequent`` covers the texts changes only how many texts meet.
     """
+    return _sized_rare_shingles(text, frequent, percent)["rare"]
+
+
+def meeting_places(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], percent: int, text: str = "text") -> DataFrame:
+    """The rows of ``texts``, without the text, once for each of their rare shingles: adds bucket, n, most.
+
+    ``n`` is the size of the row's set.  Two sets whose rarest common shingle is this one have
+    at most the shingles from here on in common, so the other set can't be similar enough if it
+    has more than ``most``.
+    """
+    kept = [c for c in texts.columns if c != text]
+    placed = (texts.select(*kept, _sized_rare_shingles(text, frequent, percent).alias("s"))
+              .select(*kept, "s.n", F.posexplode("s.rare").alias("i", "bucket")))
+    most = F.expr(f"({100 + percent} * (n - i)) div {percent} - n")
+    return placed.select(*kept, "bucket", "n", most.alias("most"))
+
+
+def _sized_rare_shingles(text: Column | str, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> Column:
     known, counts = frequent
 
-    @F.arrow_udf(T.ArrayType(T.LongType()))
+    @F.arrow_udf("struct<n: bigint, rare: array<bigint>>")
     def rare(texts: pa.Array) -> pa.Array:
         out = []
         for part in slices(texts):
@@ -165,8 +183,9 @@ def rare_shingles(text: Column | str, frequent: tuple[np.ndarray, np.ndarray], p
             key = key[np.lexsort((key, count, doc))]
             taken = np.where(n > 0, n + (-percent * n) // 100 + 1, 0)
             picked = np.arange(len(key)) - starts[:-1][doc] < taken[doc]
-            out.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(taken)).astype(np.int32), key[picked].view(np.int64)))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
+            rarest = pa.ListArray.from_arrays(np.append(0, np.cumsum(taken)).astype(np.int32), key[picked].view(np.int64))
+            out.append(pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), rarest], ["n", "rare"]))
+        return pa.concat_arrays(out) if out else pa.array([], pa.struct([("n", pa.int64()), ("rare", pa.list_(pa.int64()))]))
 
     return rare(text)
 
@@ -290,19 +309,26 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, doc_id: str = "do
     mixed_up = (placed.groupBy("bucket").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count("*").alias("size"))
                 .where("lo < hi").select("bucket", "size"))
     placed = kept(placed.join(mixed_up, "bucket"), "mixed-buckets")
-    meetings = placed.where(F.col("size") <= LARGE_BUCKET).select("bucket", "node", "part")
+    anywhere = [F.lit(0).cast("long").alias(c) for c in ("n", "most")]  # such nodes meet whatever their size
+    meetings = placed.where(F.col("size") <= LARGE_BUCKET).select("bucket", "node", "part", *anywhere)
     crowd = kept(placed.where(F.col("size") > LARGE_BUCKET).select("node", "part").distinct(), "crowd")
     if not crowd.isEmpty():
         texts = docs.join(crowd.withColumnRenamed("node", "doc_id"), "doc_id")
-        rare = rare_shingles("text", frequent_shingles(texts), percent)
-        meetings = meetings.union(texts.select(F.explode(rare), F.col("doc_id"), "part").distinct())
+        places = meeting_places(texts.select(F.col("doc_id").alias("node"), "part", "text"), frequent_shingles(texts), percent)
+        meetings = meetings.unionByName(places.distinct())
     meetings = kept(meetings, "meetings")
-    # Components are paired before their nodes, so that nodes of one component never are.
-    parts = meetings.select("bucket", "part").distinct()
-    parts = kept(parts.select("bucket", F.col("part").alias("part_a"))
-                 .join(parts.select("bucket", F.col("part").alias("part_b")), "bucket").where("part_a < part_b"), "part-pairs")
-    met = (parts.join(meetings.select("bucket", F.col("part").alias("part_a"), F.col("node").alias("a")), ["bucket", "part_a"])
-           .join(meetings.select("bucket", F.col("part").alias("part_b"), F.col("node").alias("b")), ["bucket", "part_b"])
+    # Components are paired before their nodes, so that nodes of one component never are.  The
+    # smaller set of a pair comes first, and a place where not even its equal would do is left out.
+    group = ["part", "n", "most"]
+    groups = meetings.select("bucket", *group).distinct()
+
+    def side(frame: DataFrame, end: str) -> DataFrame:
+        return frame.withColumnsRenamed({c: f"{c}_{end}" for c in group} | {"node": end})
+
+    pairs = kept(side(groups.where("n <= most"), "a").join(side(groups, "b"), "bucket").where(
+        "part_a <> part_b AND (n_a < n_b OR n_a = n_b AND part_a < part_b) AND n_b <= most_a AND n_a <= most_b"), "part-pairs")
+    met = (pairs.join(side(meetings, "a"), ["bucket", *(f"{c}_a" for c in group)])
+           .join(side(meetings, "b"), ["bucket", *(f"{c}_b" for c in group)])
            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     across = (met.alias("p").join(known.alias("x"), F.col("p.a") == F.col("x.node"))
               .join(known.alias("y"), F.col("p.b") == F.col("y.node")).where(similar("x", "y")).select("a", "b").distinct())

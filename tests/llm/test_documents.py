@@ -10,7 +10,8 @@ from corpuslens.llm.contamination import benchmark_copies
 from corpuslens.llm.language_id import fit_language_filter, language
 from corpuslens.llm.line_duplicates import drop_repeated_lines
 from corpuslens.llm import near_duplicates as near_duplicates_module
-from corpuslens.llm.near_duplicates import connected_components, frequent_shingles, near_duplicates, rare_shingles
+from corpuslens.llm.near_duplicates import (
+    connected_components, frequent_shingles, meeting_places, near_duplicates, rare_shingles)
 from corpuslens.llm.repetition import longest_repeats, repetition
 from corpuslens.llm.secrets_scan import all_spans, learn_formats, secret_spans
 from corpuslens.llm.format_grammar import FormatAutomaton
@@ -230,3 +231,24 @@ def test_pages_of_one_template_meet_only_if_they_share_more(spark, monkeypatch):
     rare = docs.select("doc_id", rare_shingles("text", frequent_shingles(docs), 85).alias("rare")).collect()
     meet = {(x.doc_id, y.doc_id) for x, y in combinations(rare, 2) if set(x.rare) & set(y.rare)}
     assert pairs <= meet and len(meet) < 2 * len(texts)
+
+
+def test_pages_with_little_of_their_own_do_not_all_meet(spark):
+    rng = random.Random(10)
+    template = prose(rng, 200)
+    # Every page has a similarity of about 0.8 with every other, so their rare shingles aren't all their own.
+    texts = [template + " " + prose(rng, 24) for _ in range(40)]
+    texts += [edited(rng, t, 1) for t in texts[:12:3]]
+    docs = frame(spark, texts).select("doc_id", "text")
+    places = meeting_places(docs, frequent_shingles(docs), 85).collect()
+    shared, meet = set(), set()
+    for x, y in combinations(places, 2):
+        if x.bucket == y.bucket and x.doc_id != y.doc_id:
+            pair = tuple(sorted((x.doc_id, y.doc_id)))
+            shared.add(pair)
+            if x.n <= y.most and y.n <= x.most:
+                meet.add(pair)
+    assert len(shared) > 500
+    assert {(0, 40), (3, 41), (6, 42), (9, 43)} <= meet and len(meet) < 20
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == {i: i for i in range(40)} | {40: 0, 41: 3, 42: 6, 43: 9}
