@@ -77,11 +77,13 @@ FILE_COUNTS_SCHEMA = ("file_id bigint, n_rows bigint, n_lines bigint, n_null big
 
 def stream_file_line_counts(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Per file seen: delivered rows, distinct lines, lines whose latest copy is
-    null, and the last delivery time.  A batch adds what it changes in each count."""
+    null, and the last delivery time.  A batch adds what it changes in each count.  Of a line's
+    text the log only keeps whether there is one."""
     state = I.CorpusState(os.path.join(root, "state"))
 
     def handle(batch, batch_id):
-        changed = I.changed_lines(I.add_lines(spark, state, batch, batch_id), batch_id)
+        bare = batch.withColumn("line", F.when(F.col("line").isNotNull(), ""))
+        changed = I.changed_lines(I.add_lines(spark, state, bare, batch_id), batch_id)
         none, never = F.lit(0), F.lit(None).cast("timestamp")
         counts = (batch.select("file_id", F.lit(1).alias("n_rows"), none.alias("n_lines"), none.alias("n_null"), "loaded_at")
                   .unionByName(changed.select("file_id", none.alias("n_rows"), F.col("n").alias("n_lines"),
