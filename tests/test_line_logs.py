@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from corpuslens.sources.tables import CORPUS_LINES_SCHEMA
 from corpuslens.streaming import incremental as I
 from corpuslens.streaming import jobs as J
-from tests.helpers import T0
+from tests.helpers import T0, files_frame
 
 LATER = T0 + dt.timedelta(hours=1)
 
@@ -22,3 +24,14 @@ def test_lines_are_counted_without_keeping_their_texts(spark, tmp_path):
     assert {tuple(r) for r in got.collect()} == {(1, 6, 3, 1, LATER), (2, 2, 1, 1, T0)}
     log = I.CorpusState(str(tmp_path / "out/state")).lines.read_all(spark, I.LINE_LOG_SCHEMA)
     assert log.count() == 8 and {r.line for r in log.select("line").distinct().collect()} == {None, ""}
+
+
+def test_unchanged_books_are_told_without_their_earlier_texts(spark, tmp_path):
+    state, files = I.CorpusState(str(tmp_path)), files_frame(spark, [1])
+    lines = [(1, 0, "isbn"), (1, 1, "one"), (1, 2, "isbn"), (1, 3, "two")]  # made-up deliveries
+    I.update_books(spark, state, files, spark.createDataFrame([(*x, T0) for x in lines], CORPUS_LINES_SCHEMA), 0)
+    unread = state.books.read(spark, I.BOOK_LOG_SCHEMA).withColumn("text", F.lit("not to be read"))
+    state.books.write(unread, 0)
+    again = [(1, 1, "one", LATER), (1, 3, "changed", LATER)]
+    I.update_books(spark, state, files, spark.createDataFrame(again, CORPUS_LINES_SCHEMA), 1)
+    assert [(r.start_line, r.text) for r in state.books.read(spark, I.BOOK_LOG_SCHEMA).collect()] == [(2, "isbn\nchanged")]
