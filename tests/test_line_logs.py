@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from corpuslens.sources.tables import CORPUS_LINES_SCHEMA
+from corpuslens.sources.versioned import VersionedTable
 from corpuslens.streaming import incremental as I
 from corpuslens.streaming import jobs as J
 from tests.helpers import T0, files_frame
@@ -35,3 +36,9 @@ def test_unchanged_books_are_told_without_their_earlier_texts(spark, tmp_path):
     again = [(1, 1, "one", LATER), (1, 3, "changed", LATER)]
     I.update_books(spark, state, files, spark.createDataFrame(again, CORPUS_LINES_SCHEMA), 1)
     assert [(r.start_line, r.text) for r in state.books.read(spark, I.BOOK_LOG_SCHEMA).collect()] == [(2, "isbn\nchanged")]
+
+
+def test_versions_are_compressed_closely(spark, tmp_path):
+    path = VersionedTable(str(tmp_path / "t")).write(spark.range(3))
+    files = [f.name for f in (tmp_path / "t").glob("v*/*.parquet")]
+    assert path and files and all(name.endswith(".zstd.parquet") for name in files)
